@@ -100,9 +100,19 @@ def duck_rows(con, sql: str, digits: int = 9):
     return normalized_rows(con.execute(sql).fetchall(), digits)
 
 
-def assert_matches_sql(df, con, sql: str, digits: int = 9):
-    got = spark_rows(df, digits)
-    want = duck_rows(con, sql, digits)
+def _close(a, b, rel: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_matches_sql(df, con, sql: str, rel: float = 1e-9):
+    got = spark_rows(df, 6)
+    want = duck_rows(con, sql, 6)
     assert len(got) == len(want), f"{len(got)} rows, SQL gives {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"row differs: {g} != {w}"
+    exact_got = spark_rows(df, 17)
+    exact_want = duck_rows(con, sql, 17)
+    for g, w in zip(exact_got, exact_want):
+        assert _close(g, w, rel), f"row differs: {g} != {w}"
