@@ -63,10 +63,14 @@ def _clean(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def _header_text(raw: Column) -> Column:
+    return F.regexp_replace(_clean(raw), "^\ufeff", "")
+
+
 def day_file_headers(lines: DataFrame) -> DataFrame:
     """One row per day file: its header text and header field names."""
     heads = (lines.where(is_day_file("path") & (F.col("line_no") == 1))
-             .select("path", F.regexp_replace(_clean(F.col("line")), "^\ufeff", "").alias("header")))
+             .select("path", _header_text(F.col("line")).alias("header")))
     return heads.withColumn("fields", split_csv_line(F.col("header")))
 
 
@@ -76,30 +80,41 @@ def _missing(fields: Column, required: Sequence[str]) -> Column:
 
 
 def bound_fields(lines: DataFrame, required: Sequence[str] = REQUIRED_DAY_FILE_COLUMNS,
-                 columns: Sequence[str] = tuple(n for n, _ in DAY_FILE_COLUMNS)) -> DataFrame:
+                 columns: Sequence[str] = tuple(n for n, _ in DAY_FILE_COLUMNS),
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Data lines of accepted files with each named column's raw text.
 
     Accepted files have every ``required`` column in their header. Empty
     lines and lines equal to the header are not data. A column the header
-    lacks, or a line too short to reach it, gives null text.
+    lacks, or a line too short to reach it, gives null text. ``keep`` names
+    input columns carried through unchanged (such as the archive name).
     """
-    heads = day_file_headers(lines).where(F.size(_missing(F.col("fields"), required)) == 0)
-    body = (lines.where(F.col("line_no") > 1)
-            .select("path", "line_no", _clean(F.col("line")).alias("text")))
-    joined = body.join(heads, "path").where((F.col("text") != "") & (F.col("text") != F.col("header")))
+    if "header" in lines.columns:
+        # Lines read from files carry their file's header: no join needed.
+        joined = (lines.where(is_day_file("path") & (F.col("line_no") > 1))
+                  .select(*keep, "path", "line_no", _clean(F.col("line")).alias("text"),
+                          _header_text(F.col("header")).alias("header"))
+                  .withColumn("fields", split_csv_line(F.col("header")))
+                  .where(F.size(_missing(F.col("fields"), required)) == 0))
+    else:
+        heads = day_file_headers(lines).where(F.size(_missing(F.col("fields"), required)) == 0)
+        body = (lines.where(F.col("line_no") > 1)
+                .select(*keep, "path", "line_no", _clean(F.col("line")).alias("text")))
+        joined = body.join(heads, "path")
+    joined = joined.where((F.col("text") != "") & (F.col("text") != F.col("header")))
     values = split_csv_line(F.col("text"))
     raw = []
     for name in columns:
         pos = F.array_position(F.col("fields"), name).cast("int")
         raw.append(F.when(pos > 0, F.try_element_at(values, pos)).alias(name))
-    return joined.select("path", F.col("line_no").cast("int").alias("line_no"), *raw)
+    return joined.select(*keep, "path", F.col("line_no").cast("int").alias("line_no"), *raw)
 
 
-def parse_day_files(lines: DataFrame) -> DataFrame:
+def parse_day_files(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed drive records, one per data line of every accepted day file."""
-    raw = bound_fields(lines)
+    raw = bound_fields(lines, keep=keep)
     typed = [parse_value(F.col(n), t).cast(t).alias(n) for n, t in DAY_FILE_COLUMNS]
-    return raw.select("path", "line_no", *typed)
+    return raw.select(*keep, "path", "line_no", *typed)
 
 
 def quarantine_day_files(lines: DataFrame) -> DataFrame:
