@@ -140,13 +140,6 @@ _FRESH = """
   FROM drive_days GROUP BY date
 """
 
-SERVED_TABLE_DEDUPE_SQL = """
-SELECT date, count, failure, loaded_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY date
-                               ORDER BY loaded_at DESC, count DESC, failure DESC NULLS LAST) AS rn
-  FROM served_daily) WHERE rn = 1
-"""
-
 SERVED_VS_RECOMPUTED_DIFF_SQL = f"""
 WITH s AS ({_SERVED_LATEST}), f AS ({_FRESH})
 SELECT coalesce(s.date, f.date) AS date,
@@ -159,11 +152,3 @@ FROM s FULL OUTER JOIN f ON s.date IS NOT DISTINCT FROM f.date
 WHERE s.count IS NULL OR f.count IS NULL
    OR s.count IS DISTINCT FROM f.count OR s.failure IS DISTINCT FROM f.failure
 """
-
-UPSERT_DAILY_SERVING_SQL = f"""
-WITH s AS ({_SERVED_LATEST}), f AS ({_FRESH})
-SELECT date, count, failure FROM f
-UNION ALL
-SELECT s.date, s.count, s.failure FROM s
-WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.date IS NOT DISTINCT FROM s.date)
-"""

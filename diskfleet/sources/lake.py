@@ -10,14 +10,16 @@ then the same Spark SQL as for any other delivery of raw lines.
 from __future__ import annotations
 
 import codecs
+import posixpath
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyarrow import fs as pafs
 
 from diskfleet.functions.paths import is_day_file
-from diskfleet.sources.filesystems import read_chunks
+from diskfleet.sources.filesystems import read_chunks, resolve
 
 LINE_SCHEMA = "path string, line_no int, line string, header string"
 
@@ -109,9 +111,53 @@ def read_lines(files: DataFrame, partitions: int | None = None) -> DataFrame:
             .mapInPandas(_read_file_lines, LINE_SCHEMA))
 
 
+LISTING_SCHEMA = "path string, key string, length long"
+
+
+def _uri_prefix(root: str) -> str:
+    return root.split("://", 1)[0] + "://" if "://" in root and not root.startswith("file:") else ""
+
+
+def _list_subtrees(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = resolve(root)
+        prefix = _uri_prefix(root)
+        for batch in batches:
+            for folder in batch["folder"]:
+                infos = filesystem.get_file_info(pafs.FileSelector(folder, recursive=True))
+                files = [i for i in infos if i.type == pafs.FileType.File]
+                yield pd.DataFrame({
+                    "path": [prefix + i.path for i in files],
+                    "key": [posixpath.relpath(i.path, base) for i in files],
+                    "length": [i.size for i in files]})
+    return run
+
+
+def list_all_files(spark: SparkSession, root: str) -> DataFrame:
+    """(path, key, length) of every file under ``root``, hidden ones included.
+
+    Unlike Spark's file index, which skips names starting with ``_`` or
+    ``.``, this lists everything. The root's own entries are listed by the
+    driver; each top-level folder's subtree is listed by an executor task.
+    """
+    filesystem, base = resolve(root)
+    prefix = _uri_prefix(root)
+    top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
+    here = [(prefix + i.path, posixpath.relpath(i.path, base), i.size)
+            for i in top if i.type == pafs.FileType.File]
+    folders = [(i.path,) for i in top if i.type == pafs.FileType.Directory]
+    listed = spark.createDataFrame(here, LISTING_SCHEMA)
+    if folders:
+        n = min(len(folders), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        subtrees = (spark.createDataFrame(folders, "folder string").repartition(n)
+                    .mapInPandas(_list_subtrees(root), LISTING_SCHEMA))
+        listed = listed.unionByName(subtrees)
+    return listed
+
+
 def file_catalog(spark: SparkSession, root: str, suffix: str | None = ".csv") -> DataFrame:
-    """(path, key, length) of files under ``root``, keeping names ending in ``suffix``."""
-    files = with_relative_key(list_files(spark, root), qualified_root(spark, root))
+    """(path, key, length) of all files under ``root`` whose names end in ``suffix``."""
+    files = list_all_files(spark, root)
     if suffix:
         files = files.where(F.col("key").endswith(suffix))
-    return files.select("path", "key", "length")
+    return files
