@@ -102,12 +102,14 @@ def bound_fields(lines: DataFrame, required: Sequence[str] = REQUIRED_DAY_FILE_C
                 .select(*keep, "path", "line_no", _clean(F.col("line")).alias("text")))
         joined = body.join(heads, "path")
     joined = joined.where((F.col("text") != "") & (F.col("text") != F.col("header")))
-    values = split_csv_line(F.col("text"))
+    # Split each line once; the per-column lookups below then read the array.
+    split = joined.select(*keep, "path", "line_no", "fields",
+                          split_csv_line(F.col("text")).alias("values"))
     raw = []
     for name in columns:
         pos = F.array_position(F.col("fields"), name).cast("int")
-        raw.append(F.when(pos > 0, F.try_element_at(values, pos)).alias(name))
-    return joined.select(*keep, "path", F.col("line_no").cast("int").alias("line_no"), *raw)
+        raw.append(F.when(pos > 0, F.try_element_at(F.col("values"), pos)).alias(name))
+    return split.select(*keep, "path", F.col("line_no").cast("int").alias("line_no"), *raw)
 
 
 def parse_day_files(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
