@@ -223,6 +223,26 @@ def weibull_lifetime_fit_by_brand(df: DataFrame) -> DataFrame:
     return counts.groupBy("brand").applyInPandas(_fit_brand, WEIBULL_SCHEMA)
 
 
+def expected_failures_next_period(df: DataFrame, horizon_days: int = 91) -> DataFrame:
+    """Expected failures per brand among drives still running, over the next period.
+
+    Each running drive of age a (days in service) fails within the horizon h
+    with probability 1 - S(a + h) / S(a) under its brand's fitted Weibull
+    survival S; the expectation is the sum over drives. The fitted
+    parameters have one row per brand rule at most, so they are broadcast.
+    """
+    durations = drive_durations(df)
+    fits = weibull_lifetime_fit_by_brand(df).select("brand", "shape", "scale")
+    running = durations.where(~F.col("event")).join(F.broadcast(fits), "brand")
+    a = F.col("duration").cast("double") / F.col("scale")
+    b = (F.col("duration").cast("double") + F.lit(float(horizon_days))) / F.col("scale")
+    p_fail = F.lit(1.0) - F.exp(F.pow(a, F.col("shape")) - F.pow(b, F.col("shape")))
+    return (running.groupBy("brand")
+            .agg(F.count(F.lit(1)).alias("drives_in_service"),
+                 F.sum(p_fail).alias("expected_failures"),
+                 F.first("shape").alias("shape"), F.first("scale").alias("scale")))
+
+
 # Jobs over a folder of tables.
 
 def drive_lifetimes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,6 +265,10 @@ def survival_curve_by_brand_job(spark: SparkSession, tables_dir: str) -> DataFra
     return survival_curve_by_brand(drive_days(spark, tables_dir))
 
 
+def expected_failures_next_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expected_failures_next_period(drive_days(spark, tables_dir), 91)
+
+
 def weibull_lifetime_fit_by_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weibull_lifetime_fit_by_brand(drive_days(spark, tables_dir))
 

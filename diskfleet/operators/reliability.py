@@ -12,6 +12,8 @@ number of models, never by the number of records.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,65 @@ def afr_by_model(df: DataFrame) -> DataFrame:
             .withColumn("afr", annualized_rate("failures", "drive_days")))
 
 
+# Two-sided 95% normal quantile, for Poisson confidence bounds.
+Z_95 = 1.959963984540054
+
+# Below this many events Poisson bounds come from an exact table, above it
+# from Byar's approximation (relative error under 0.2% from 10 events up).
+EXACT_BOUND_EVENTS = 10
+
+
+def _poisson_cdf(k: int, mean: float) -> float:
+    term = total = math.exp(-mean)
+    for i in range(1, k + 1):
+        term *= mean / i
+        total += term
+    return total
+
+
+def exact_poisson_bounds(k: int, tail: float = 0.025) -> tuple[float, float]:
+    """Exact two-sided Poisson bounds for a small count, by bisection on the CDF."""
+    def solve(too_low, hi):
+        lo = 0.0
+        for _ in range(200):
+            mid = (lo + hi) / 2
+            lo, hi = (mid, hi) if too_low(mid) else (lo, mid)
+        return (lo + hi) / 2
+    lower = 0.0 if k == 0 else solve(lambda m: 1 - _poisson_cdf(k - 1, m) < tail, 10.0 * k + 10)
+    upper = solve(lambda m: _poisson_cdf(k, m) > tail, 10.0 * k + 20)
+    return lower, upper
+
+
+def poisson_bounds(events: Column, z: float = Z_95) -> tuple[Column, Column]:
+    """Lower and upper 95% confidence bounds of a Poisson count.
+
+    Counts below ``EXACT_BOUND_EVENTS`` take exact bounds from a small table
+    computed once by bisection; larger counts use Byar's approximation.
+    """
+    d = events.cast("double")
+    lower = d * F.pow(F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * d) - F.lit(z) / (F.lit(3.0) * F.sqrt(d)), 3)
+    d1 = d + F.lit(1.0)
+    upper = d1 * F.pow(F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * d1) + F.lit(z) / (F.lit(3.0) * F.sqrt(d1)), 3)
+    for k in range(EXACT_BOUND_EVENTS):
+        lo, hi = exact_poisson_bounds(k)
+        lower = F.when(events == k, F.lit(lo)).otherwise(lower)
+        upper = F.when(events == k, F.lit(hi)).otherwise(upper)
+    return lower, upper
+
+
+def afr_confidence_by_model(df: DataFrame) -> DataFrame:
+    """Annualized failure rate per model with 95% Poisson confidence bounds.
+
+    Failures over exposure are treated as a Poisson count, so a model with
+    few drive-days gets a wide interval rather than an extreme point rate.
+    """
+    base = afr_by_model(df)
+    lower, upper = poisson_bounds(F.col("failures"))
+    return base.select("model", "drive_days", "failures", "afr",
+                       annualized_rate(lower, F.col("drive_days")).alias("afr_low"),
+                       annualized_rate(upper, F.col("drive_days")).alias("afr_high"))
+
+
 def afr_by_brand_year(df: DataFrame) -> DataFrame:
     """Annualized failure rate per brand and calendar year; undated rows left out."""
     dated = df.where(F.col("date").isNotNull())
@@ -207,6 +268,10 @@ def afr_by_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return afr_by_model(drive_days(spark, tables_dir))
 
 
+def afr_confidence_by_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return afr_confidence_by_model(drive_days(spark, tables_dir))
+
+
 def afr_by_brand_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return afr_by_brand_year(drive_days(spark, tables_dir))
 
@@ -256,6 +321,20 @@ SELECT model, COUNT(date) AS drive_days, COUNT(*) FILTER (WHERE failed) AS failu
 FROM p GROUP BY model
 """
 
+_SMALL_BOUNDS = ", ".join(f"({k}, {lo!r}, {hi!r})" for k, (lo, hi) in
+                          ((k, exact_poisson_bounds(k)) for k in range(EXACT_BOUND_EVENTS)))
+
+AFR_CONFIDENCE_BY_MODEL_SQL = f"""
+WITH a AS ({AFR_BY_MODEL_SQL}),
+t(k, lo, hi) AS (VALUES {_SMALL_BOUNDS}),
+b AS (
+  SELECT a.*, CAST(failures AS DOUBLE) AS d, t.lo, t.hi FROM a LEFT JOIN t ON a.failures = t.k)
+SELECT model, drive_days, failures, afr,
+       {_AFR.format(d='drive_days', f='coalesce(lo, d * pow(1 - 1 / (9 * d) - 1.959963984540054 / (3 * sqrt(d)), 3))')} AS afr_low,
+       {_AFR.format(d='drive_days', f='coalesce(hi, (d + 1) * pow(1 - 1 / (9 * (d + 1)) + 1.959963984540054 / (3 * sqrt(d + 1)), 3))')} AS afr_high
+FROM b
+"""
+
 AFR_BY_BRAND_YEAR_SQL = f"""
 WITH p AS (
   SELECT {brand_sql()} AS brand, date, serial_number,

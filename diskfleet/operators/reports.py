@@ -118,6 +118,21 @@ def datacenter_brand_rollup(df: DataFrame) -> DataFrame:
     return out.select(level.alias("level"), "datacenter", "brand", "records", "failures")
 
 
+def vault_pod_rollup(df: DataFrame) -> DataFrame:
+    """Records, distinct drives and failures per vault and pod of the delivery path.
+
+    Day files sit at ``<archive folder>/<vault>/<pod>/<day>.csv``; the vault
+    and pod are the second and third path segments (null for other paths).
+    """
+    parts = F.split("source_file", "/")
+    shaped = F.size(parts) == 4
+    return (df.groupBy(F.when(shaped, parts.getItem(1)).alias("vault"),
+                       F.when(shaped, parts.getItem(2)).alias("pod"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_distinct("serial_number").alias("drives"),
+                 F.sum("failure").cast("bigint").alias("failures")))
+
+
 class InconsistentReports(RuntimeError):
     """The daily and yearly reports disagree on the failure total."""
 
@@ -187,6 +202,10 @@ def datacenter_brand_rollup_job(spark: SparkSession, tables_dir: str) -> DataFra
     return datacenter_brand_rollup(drive_days(spark, tables_dir))
 
 
+def vault_pod_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vault_pod_rollup(drive_days(spark, tables_dir))
+
+
 def report_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_consistency(drive_days(spark, tables_dir))
 
@@ -251,6 +270,14 @@ SELECT 'total', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), COUNT(*), CAST(SUM
 FROM b
 """
 
+VAULT_POD_ROLLUP_SQL = """
+SELECT CASE WHEN len(string_split(source_file, '/')) = 4 THEN string_split(source_file, '/')[2] END AS vault,
+       CASE WHEN len(string_split(source_file, '/')) = 4 THEN string_split(source_file, '/')[3] END AS pod,
+       COUNT(*) AS records, COUNT(DISTINCT serial_number) AS drives,
+       CAST(SUM(failure) AS BIGINT) AS failures
+FROM drive_days GROUP BY 1, 2
+"""
+
 REPORT_CONSISTENCY_SQL = """
 SELECT COUNT(*) AS records,
        CAST(COALESCE(SUM(failure), 0) AS BIGINT) AS daily_failures,
