@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -19,6 +19,11 @@ def quarter_label(date: Column | str = "date") -> Column:
                     F.year(date).cast("string"))
 
 
+def with_year(df: DataFrame, date: str = "date", name: str = "year") -> DataFrame:
+    """Add the calendar year of ``date`` (null for a null date)."""
+    return df.withColumn(name, F.year(date))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))

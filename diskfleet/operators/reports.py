@@ -133,6 +133,16 @@ def vault_pod_rollup(df: DataFrame) -> DataFrame:
                  F.sum("failure").cast("bigint").alias("failures")))
 
 
+def report_row_counts(reports: dict[str, DataFrame]) -> DataFrame:
+    """(report, row_count) for named reports, counted by Spark, one row each."""
+    counted = [df.agg(F.count(F.lit(1)).alias("row_count"))
+               .select(F.lit(name).alias("report"), "row_count") for name, df in reports.items()]
+    out = counted[0]
+    for part in counted[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 class InconsistentReports(RuntimeError):
     """The daily and yearly reports disagree on the failure total."""
 
@@ -202,6 +212,16 @@ def datacenter_brand_rollup_job(spark: SparkSession, tables_dir: str) -> DataFra
     return datacenter_brand_rollup(drive_days(spark, tables_dir))
 
 
+def project_drive_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return project_drive_columns(drive_days(spark, tables_dir))
+
+
+def report_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = project_drive_columns(drive_days(spark, tables_dir))
+    return report_row_counts({"daily": daily_summary(records, ordered=False),
+                              "yearly": yearly_brand_failures(records, ordered=False)})
+
+
 def vault_pod_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vault_pod_rollup(drive_days(spark, tables_dir))
 
@@ -270,6 +290,15 @@ SELECT 'total', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), COUNT(*), CAST(SUM
 FROM b
 """
 
+PROJECT_DRIVE_COLUMNS_SQL = "SELECT date, model, failure FROM drive_days"
+
+REPORT_ROW_COUNTS_SQL = f"""
+SELECT 'daily' AS report, (SELECT COUNT(DISTINCT date) + MAX(CASE WHEN date IS NULL THEN 1 ELSE 0 END)
+                           FROM drive_days) AS row_count
+UNION ALL
+SELECT 'yearly', (SELECT COUNT(*) FROM (SELECT DISTINCT year(date), {brand_sql()} FROM drive_days))
+"""
+
 VAULT_POD_ROLLUP_SQL = """
 SELECT CASE WHEN len(string_split(source_file, '/')) = 4 THEN string_split(source_file, '/')[2] END AS vault,
        CASE WHEN len(string_split(source_file, '/')) = 4 THEN string_split(source_file, '/')[3] END AS pod,

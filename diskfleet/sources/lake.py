@@ -161,3 +161,16 @@ def file_catalog(spark: SparkSession, root: str, suffix: str | None = ".csv") ->
     if suffix:
         files = files.where(F.col("key").endswith(suffix))
     return files
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a folder (or glob) of headed CSV files as one table.
+
+    With ``schema`` the columns are declared (bound by position, header
+    checked); without, types are inferred. For day files whose headers vary,
+    use :func:`read_drive_stats`, which binds by each file's own header.
+    """
+    reader = spark.read.option("header", "true")
+    reader = reader.schema(schema).option("enforceSchema", "false") if schema else reader.option(
+        "inferSchema", "true")
+    return reader.csv(path)

@@ -51,10 +51,7 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    path = os.path.join(data_root(), "odd")
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    return path
+    return os.path.join(data_root(), "odd")
 
 
 def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
