@@ -91,8 +91,11 @@ def bound_fields(lines: DataFrame, required: Sequence[str] = REQUIRED_DAY_FILE_C
     """
     if "header" in lines.columns:
         # Lines read from files carry their file's header: no join needed.
-        joined = (lines.where(is_day_file("path") & (F.col("line_no") > 1))
-                  .select(*keep, "path", "line_no", _clean(F.col("line")).alias("text"),
+        # The header line itself (with or without its byte-order mark) is
+        # recognized by its text, since line numbers may be unknown.
+        joined = (lines.where(is_day_file("path") & F.coalesce(F.col("line_no") > 1, F.lit(True)))
+                  .select(*keep, "path", "line_no",
+                          F.regexp_replace(_clean(F.col("line")), "^\ufeff", "").alias("text"),
                           _header_text(F.col("header")).alias("header"))
                   .withColumn("fields", split_csv_line(F.col("header")))
                   .where(F.size(_missing(F.col("fields"), required)) == 0))

@@ -155,6 +155,47 @@ def list_all_files(spark: SparkSession, root: str) -> DataFrame:
     return listed
 
 
+HEADER_SCHEMA = "path string, header string"
+
+# Bytes read from the start of a file to find its header line.
+HEADER_PROBE_BYTES = 1 << 16
+
+
+def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        heads = []
+        for path in batch["path"]:
+            filesystem, local = resolve(path)
+            with filesystem.open_input_stream(local) as stream:
+                head = stream.read(HEADER_PROBE_BYTES)
+            heads.append(head.split(b"\n", 1)[0].decode("utf-8", errors="replace"))
+        yield pd.DataFrame({"path": list(batch["path"]), "header": heads})
+
+
+def file_headers(files: DataFrame) -> DataFrame:
+    """(path, header): the first line of each listed file, read from its first bytes only."""
+    return files.select("path").mapInPandas(_first_lines, HEADER_SCHEMA)
+
+
+def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Lines of the lake's day files with each file's header, read by Spark's text source.
+
+    The text source splits large files across tasks and stays in the JVM;
+    ``_metadata.file_path`` ties every line to its file, whose header (first
+    line) comes from a small per-file probe joined back by path. The output
+    has ``path`` (relative key), ``line`` and ``header``; line numbers are not
+    tracked, and the header line itself is recognized by its text.
+    """
+    files = lake_day_files(spark, root, glob)
+    headers = file_headers(files).join(files.select("path", "key"), "path")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    text = reader.text(root).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return (text.join(headers, "path")
+            .select(F.col("key").alias("path"), F.lit(None).cast("int").alias("line_no"), "line", "header"))
+
+
 def file_catalog(spark: SparkSession, root: str, suffix: str | None = ".csv") -> DataFrame:
     """(path, key, length) of all files under ``root`` whose names end in ``suffix``."""
     files = list_all_files(spark, root)
