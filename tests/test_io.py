@@ -159,3 +159,36 @@ def test_quarter_overwrite_leaves_other_quarters(spark):
     LT.recompute_quarter(changed, path, "Q1_2020")
     out = {r.date: r.failure for r in LT.read_quarterly_report(spark, path).collect()}
     assert out == {d(2019, 12, 31): 1, d(2020, 1, 1): 1}
+
+
+def test_truncated_archive_fails_listing(spark):
+    src = _local(work_dir(spark, "src"))
+    whole = _zip_bytes({"data_Q1_2019/a.csv": HEADER + b"2019-01-01,A,ST1,1,0\n"})
+    _write(f"{src}/data_Q1_2019.zip", whole[: len(whole) // 2])
+    with pytest.raises(Exception, match="unreadable archive"):
+        A.list_archive_members(A.archives_under(spark, src)).collect()
+
+
+FIVE_TYPES = "a bigint, b double, c string, d date, e timestamp"
+
+
+def _five_types(spark):
+    return spark.createDataFrame(
+        [(1, 2.5, "x", dt.date(2019, 1, 1), dt.datetime(2019, 1, 1, 12, 30, 0)),
+         (9_000_000_000, -0.125, "y, z", dt.date(2020, 2, 29), dt.datetime(2020, 2, 29, 0, 0, 1)),
+         (3, 1e-3, "", dt.date(1999, 12, 31), dt.datetime(1999, 12, 31, 23, 59, 59))], FIVE_TYPES)
+
+
+def test_five_types_survive_csv_and_jdbc(spark):
+    from pyspark.sql import types as T
+    df = _five_types(spark)
+    schema = T._parse_datatype_string(FIVE_TYPES)
+    folder = work_dir(spark, "types")
+    write_report(df, folder)
+    want = sorted(tuple(r) for r in df.collect())
+    back = sorted(tuple(r) for r in read_report(spark, folder, schema).collect())
+    # CSV cannot tell an empty string from a null: both come back as null.
+    assert back == [r[:2] + (r[2] or None,) + r[3:] for r in want]
+    url = _derby()
+    write_jdbc(df, url, "types", properties=DERBY, partitions=1)
+    assert sorted(tuple(r) for r in read_jdbc(spark, url, "types", DERBY).collect()) == want
