@@ -47,6 +47,13 @@ def qualified_root(spark: SparkSession, root: str) -> str:
     return hpath.getFileSystem(conf).makeQualified(hpath).toString().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def with_relative_key(files: DataFrame, qualified: str, path: str = "path") -> DataFrame:
     """Add ``key``: the path relative to the qualified lake root, ``/``-separated."""
     prefix = qualified.rstrip("/") + "/"
