@@ -67,6 +67,14 @@ def test_jdbc_append_twice_doubles_rows(spark):
     assert back.where(F.col("failure").isNull()).count() == 2
 
 
+def test_jdbc_staged_append_twice_doubles_rows(spark):
+    from diskfleet.sinks.reports import append_jdbc_table
+    url, df = _derby(), _daily(spark, [(dt.date(2019, 1, 1), 2, None), (None, 0, 1)])
+    append_jdbc_table(df, url, "daily", DERBY)
+    append_jdbc_table(df, url, "daily", DERBY)
+    assert read_jdbc(spark, url, "daily", DERBY).count() == 4
+
+
 def test_jdbc_replace_is_idempotent(spark):
     url = _derby()
     etl.ensure_jdbc_table(spark, url, "serving", DAILY_SUMMARY, DERBY)
