@@ -218,8 +218,12 @@ def weibull_lifetime_fit_by_brand(df: DataFrame) -> DataFrame:
     distinct duration, so the per-brand numerical fit sees a calendar-sized
     input however large the fleet is.
     """
-    counts = (drive_durations(df)
-              .groupBy("brand", "duration", "event").agg(F.count(F.lit(1)).alias("n")))
+    return weibull_fit_from_durations(drive_durations(df))
+
+
+def weibull_fit_from_durations(durations: DataFrame) -> DataFrame:
+    """Per-brand Weibull fit from per-drive (brand, duration, event) rows."""
+    counts = durations.groupBy("brand", "duration", "event").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy("brand").applyInPandas(_fit_brand, WEIBULL_SCHEMA)
 
 
@@ -231,8 +235,8 @@ def expected_failures_next_period(df: DataFrame, horizon_days: int = 91) -> Data
     survival S; the expectation is the sum over drives. The fitted
     parameters have one row per brand rule at most, so they are broadcast.
     """
-    durations = drive_durations(df)
-    fits = weibull_lifetime_fit_by_brand(df).select("brand", "shape", "scale")
+    durations = drive_durations(df).checkpoint(eager=True)
+    fits = weibull_fit_from_durations(durations).select("brand", "shape", "scale")
     running = durations.where(~F.col("event")).join(F.broadcast(fits), "brand")
     a = F.col("duration").cast("double") / F.col("scale")
     b = (F.col("duration").cast("double") + F.lit(float(horizon_days))) / F.col("scale")
