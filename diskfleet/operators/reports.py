@@ -150,28 +150,23 @@ class InconsistentReports(RuntimeError):
 def report_consistency(df: DataFrame) -> DataFrame:
     """One row checking that both reports account for the same failures.
 
-    Both reports are summed from the shared (date, brand) grain; the grain's
-    shuffle is planned once and reused by both branches, so the check costs
-    one scan of the records.
+    Both report grains come from one scan: ``GROUPING SETS ((date), (year,
+    brand))`` aggregates the daily and the yearly groups together (partial
+    aggregation before the shuffle), and a final one-row aggregate sums the
+    failures of each report.
     """
-    grain = (df.groupBy("date", brand_of("model").alias("brand"))
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.sum("failure").cast("bigint").alias("failure")))
-    daily = (grain.groupBy("date")
-             .agg(F.sum("failure").alias("failure"), F.sum("rows").alias("rows")))
-    yearly = (grain.groupBy(F.year("date").alias("year"), "brand")
-              .agg(F.sum("failure").alias("failure")))
-    both = (daily.select(F.lit("daily").alias("report"), "failure", "rows")
-            .unionByName(yearly.select(F.lit("yearly").alias("report"), "failure",
-                                       F.lit(0).cast("bigint").alias("rows"))))
-
-    def total(report: str):
-        return F.coalesce(F.sum(F.when(F.col("report") == report, F.col("failure"))),
-                          F.lit(0)).cast("bigint")
-
-    return (both.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("records"),
-                     total("daily").alias("daily_failures"),
-                     total("yearly").alias("yearly_failures"))
+    keyed = df.select("date", F.year("date").alias("year"), brand_of("model").alias("brand"), "failure")
+    groups = (keyed.groupingSets([["date"], ["year", "brand"]], "date", "year", "brand")
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum("failure").alias("failure"),
+                   F.grouping_id().alias("gid")))
+    daily = F.col("gid") == 3
+    yearly = F.col("gid") == 4
+
+    def total(which):
+        return F.coalesce(F.sum(F.when(which, F.col("failure"))), F.lit(0)).cast("bigint")
+
+    return (groups.agg(F.coalesce(F.sum(F.when(daily, F.col("rows"))), F.lit(0)).cast("bigint").alias("records"),
+                       total(daily).alias("daily_failures"), total(yearly).alias("yearly_failures"))
             .withColumn("consistent", F.col("daily_failures") == F.col("yearly_failures")))
 
 
