@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from diskfleet.functions.brands import BRAND_RULES, brand_sql, has_prefix, with_brand
 from diskfleet.functions.calendar import with_year
