@@ -164,6 +164,11 @@ def list_all_files(spark: SparkSession, root: str) -> DataFrame:
 
 HEADER_SCHEMA = "path string, header string"
 
+# Largest header table, in estimated bytes, broadcast to the line-reading tasks.
+MAX_HEADER_BROADCAST_BYTES = 256 << 20
+# Estimated bytes per file in the header table (path, key and header text).
+HEADER_ROW_BYTES = 1024
+
 # Bytes read from the start of a file to find its header line.
 HEADER_PROBE_BYTES = 1 << 16
 
@@ -189,12 +194,18 @@ def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None) ->
 
     The text source splits large files across tasks and stays in the JVM;
     ``_metadata.file_path`` ties every line to its file, whose header (first
-    line) comes from a small per-file probe joined back by path. The output
-    has ``path`` (relative key), ``line`` and ``header``; line numbers are not
-    tracked, and the header line itself is recognized by its text.
+    line) comes from a small per-file probe joined back by path. The header
+    table is broadcast when its estimated size (files x 1 KiB) is within
+    ``MAX_HEADER_BROADCAST_BYTES``; otherwise the join shuffles and adaptive
+    execution splits skewed files. The output has ``path`` (relative key),
+    ``line`` and ``header``; line numbers are not tracked, and the header
+    line itself is recognized by its text.
     """
-    files = lake_day_files(spark, root, glob)
+    files = lake_day_files(spark, root, glob).checkpoint(eager=True)
     headers = file_headers(files).join(files.select("path", "key"), "path")
+    if files.count() * HEADER_ROW_BYTES <= MAX_HEADER_BROADCAST_BYTES:
+        # One small row per file: ship it to every task instead of shuffling the lines.
+        headers = F.broadcast(headers)
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
