@@ -111,6 +111,32 @@ def afr_confidence_by_model(df: DataFrame) -> DataFrame:
                        annualized_rate(upper, F.col("drive_days")).alias("afr_high"))
 
 
+def model_failure_rank_change(df: DataFrame) -> DataFrame:
+    """Per quarter, each model's failure-rate rank and its move since the previous quarter.
+
+    Models are ranked by annualized failure rate within each calendar
+    quarter (1 = highest rate, ties share a rank). ``rank_change`` is the
+    previous quarter's rank minus this quarter's: positive when a model
+    climbs toward the top, null when it had no drive-days the quarter
+    before. Windows run over per-model quarterly rows only.
+    """
+    dated = df.where(F.col("date").isNotNull() & F.col("model").isNotNull())
+    pairs = drive_day_flags(dated, "model")
+    per = (pairs.groupBy(F.trunc("date", "quarter").alias("quarter_start"), "model")
+           .agg(F.count(F.lit(1)).alias("drive_days"),
+                F.count(F.when(F.col("failed"), 1)).alias("failures"))
+           .withColumn("afr", annualized_rate("failures", "drive_days")))
+    ranked = per.withColumn("rank", F.rank().over(
+        Window.partitionBy("quarter_start").orderBy(F.desc("afr"))).cast("int"))
+    by_model = Window.partitionBy("model").orderBy("quarter_start")
+    prev_rank = F.when(F.lag("quarter_start").over(by_model) == F.add_months("quarter_start", -3),
+                       F.lag("rank").over(by_model))
+    return (ranked.withColumn("prev_rank", prev_rank.cast("int"))
+            .select(quarter_label("quarter_start").alias("quarter"), "model", "drive_days", "failures",
+                    "afr", "rank", "prev_rank",
+                    (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change")))
+
+
 def afr_by_brand_year(df: DataFrame) -> DataFrame:
     """Annualized failure rate per brand and calendar year; undated rows left out."""
     dated = df.where(F.col("date").isNotNull())
@@ -272,6 +298,10 @@ def afr_confidence_by_model_job(spark: SparkSession, tables_dir: str) -> DataFra
     return afr_confidence_by_model(drive_days(spark, tables_dir))
 
 
+def model_failure_rank_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_failure_rank_change(drive_days(spark, tables_dir))
+
+
 def afr_by_brand_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return afr_by_brand_year(drive_days(spark, tables_dir))
 
@@ -335,6 +365,22 @@ SELECT model, drive_days, failures, afr,
 FROM b
 """
 
+MODEL_FAILURE_RANK_CHANGE_SQL = f"""
+WITH p AS (
+  SELECT model, CAST(date_trunc('quarter', date) AS DATE) AS q, date, serial_number,
+         bool_or(coalesce(failure = 1, false)) AS failed
+  FROM drive_days WHERE date IS NOT NULL AND model IS NOT NULL GROUP BY 1, 2, 3, 4),
+m AS (
+  SELECT q, model, COUNT(*) AS drive_days, COUNT(*) FILTER (WHERE failed) AS failures,
+         {_AFR.format(d='COUNT(*)', f='COUNT(*) FILTER (WHERE failed)')} AS afr
+  FROM p GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY q ORDER BY afr DESC) AS INTEGER) AS rank FROM m)
+SELECT 'Q' || CAST(quarter(a.q) AS VARCHAR) || '_' || CAST(year(a.q) AS VARCHAR) AS quarter,
+       a.model, a.drive_days, a.failures, a.afr, a.rank, b.rank AS prev_rank,
+       CAST(b.rank - a.rank AS INTEGER) AS rank_change
+FROM r a LEFT JOIN r b ON a.model = b.model AND b.q = CAST(a.q - INTERVAL 3 MONTH AS DATE)
+"""
+
 AFR_BY_BRAND_YEAR_SQL = f"""
 WITH p AS (
   SELECT {brand_sql()} AS brand, date, serial_number,

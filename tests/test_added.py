@@ -14,6 +14,7 @@ from tests.conftest import assert_matches_sql, duck_for
 @pytest.mark.parametrize("job,sql", [
     (R.vault_pod_rollup_job, R.VAULT_POD_ROLLUP_SQL),
     (L.afr_confidence_by_model_job, L.AFR_CONFIDENCE_BY_MODEL_SQL),
+    (L.model_failure_rank_change_job, L.MODEL_FAILURE_RANK_CHANGE_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_added_match_sql(spark, request, job, sql, which):
