@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import posixpath
-import urllib.parse
 import uuid
 
 from pyarrow import fs as pafs
@@ -19,7 +18,10 @@ from pyarrow import fs as pafs
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     """File system and in-filesystem path of a URI or plain local path."""
     if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), urllib.parse.unquote(urllib.parse.urlparse(uri).path)
+        # Spark lists local files as plain (not percent-encoded) file: paths,
+        # so the scheme is stripped as text rather than parsed as a URL.
+        path = uri[len("file://"):] if uri.startswith("file://") else uri[len("file:"):]
+        return pafs.LocalFileSystem(), path
     if "://" in uri:
         return pafs.FileSystem.from_uri(uri)
     return pafs.LocalFileSystem(), os.path.abspath(uri)

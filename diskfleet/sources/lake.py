@@ -29,14 +29,17 @@ LINES_PER_BATCH = 8192
 
 def list_files(spark: SparkSession, root: str, glob: str | None = None,
                recursive: bool = True) -> DataFrame:
-    """(path, length, modified) of every file under ``root``.
+    """(path, length, modified, file_uri) of every file under ``root``.
 
     ``glob`` filters base names (``pathGlobFilter``), e.g. ``2019-01-*.csv``.
+    ``file_uri`` is the URL-encoded form other file sources report in
+    ``_metadata.file_path``; ``path`` is the plain one.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root).select("path", "length", F.col("modificationTime").alias("modified"))
+    return reader.load(root).select("path", "length", F.col("modificationTime").alias("modified"),
+                                    F.col("_metadata.file_path").alias("file_uri"))
 
 
 def qualified_root(spark: SparkSession, root: str) -> str:
@@ -202,15 +205,17 @@ def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     line itself is recognized by its text.
     """
     files = lake_day_files(spark, root, glob).checkpoint(eager=True)
-    headers = file_headers(files).join(files.select("path", "key"), "path")
+    headers = (file_headers(files).join(files.select("path", "key", "file_uri"), "path")
+               .drop("path"))
     if files.count() * HEADER_ROW_BYTES <= MAX_HEADER_BROADCAST_BYTES:
         # One small row per file: ship it to every task instead of shuffling the lines.
         headers = F.broadcast(headers)
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    text = reader.text(root).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-    return (text.join(headers, "path")
+    text = reader.text(root).select(F.col("_metadata.file_path").alias("file_uri"),
+                                    F.col("value").alias("line"))
+    return (text.join(headers, "file_uri")
             .select(F.col("key").alias("path"), F.lit(None).cast("int").alias("line_no"), "line", "header"))
 
 

@@ -127,6 +127,15 @@ def test_archives_read_in_place_and_expand_safely(spark):
     assert lines.select("path").distinct().count() == 2
 
 
+def test_lake_paths_with_spaces_and_plus_signs(spark):
+    from diskfleet.sources.day_files import read_drive_stats
+    lake = _local(work_dir(spark, "lake"))
+    _write(f"{lake}/data Q1 2019/pod+1/2019-01-01.csv", HEADER + b"2019-01-01,A,ST1,1,1\n")
+    _write(f"{lake}/data Q1 2019/pod 2/2019-01-02.csv", b"model,failure,date\nCT1,0,2019-01-02\n")
+    got = sorted(tuple(r) for r in read_drive_stats(spark, lake).collect())
+    assert got == [(dt.date(2019, 1, 1), "ST1", 1), (dt.date(2019, 1, 2), "CT1", 0)]
+
+
 def test_missing_archive_fails_the_fetch(spark):
     manifest = spark.createDataFrame([("Q1_2019", "file:///nonexistent/data_Q1_2019.zip", "data_Q1_2019.zip")],
                                      "quarter string, url string, archive string")
