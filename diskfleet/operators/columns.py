@@ -21,14 +21,20 @@ def prefix_flags(df: DataFrame) -> DataFrame:
 
 
 def prefix_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record: whether its model matches each brand rule's prefixes.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return prefix_flags(drive_days(spark, tables_dir))
 
 
 def with_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add a ``brand`` column classified from ``model``, over the drive records in ``tables_dir``."""
     return with_brand(drive_days(spark, tables_dir).select("date", "model", "failure"))
 
 
 def calendar_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the calendar year of ``date`` (null for a null date), over the drive records in ``tables_dir``."""
     return with_year(drive_days(spark, tables_dir).select("date", "model", "failure"))
 
 

@@ -250,30 +250,55 @@ def expected_failures_next_period(df: DataFrame, horizon_days: int = 91) -> Data
 # Jobs over a folder of tables.
 
 def drive_lifetimes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per serial: first and last report, days reported, model, failure.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return drive_lifetimes(drive_days(spark, tables_dir))
 
 
 def reporting_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximal runs of missing days strictly between a drive's first and last report.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return reporting_gaps(drive_days(spark, tables_dir))
 
 
 def resurrected_drives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drives with reports dated after their first recorded failure.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return resurrected_drives(drive_days(spark, tables_dir))
 
 
 def serial_model_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drives reported under two or more exact model strings, over the drive records in ``tables_dir``."""
     return serial_model_conflicts(drive_days(spark, tables_dir))
 
 
 def survival_curve_by_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kaplan-Meier survival per brand at each duration with an event.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return survival_curve_by_brand(drive_days(spark, tables_dir))
 
 
 def expected_failures_next_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected failures per brand among running drives over the next 91 days.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return expected_failures_next_period(drive_days(spark, tables_dir), 91)
 
 
 def weibull_lifetime_fit_by_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-brand Weibull lifetime fit with running and removed drives censored.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return weibull_lifetime_fit_by_brand(drive_days(spark, tables_dir))
 
 

@@ -100,10 +100,18 @@ def dedupe_drive_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_rows_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, late rows and the largest delivery delay (days) per source file.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return late_rows_by_file(drive_days(spark, tables_dir))
 
 
 def served_vs_recomputed_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every date where the serving table and a fresh daily report disagree.
+
+    Reads the drive records and the serving table in ``tables_dir``.
+    """
     return served_vs_recomputed(read_table(spark, tables_dir, "served_daily"),
                                 drive_days(spark, tables_dir))
 

@@ -291,50 +291,95 @@ def shrunk_afr_by_model(df: DataFrame, prior_drive_days: float = 36_500.0) -> Da
 # Jobs over a folder of tables.
 
 def afr_by_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per exact model string over the whole period.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return afr_by_model(drive_days(spark, tables_dir))
 
 
 def afr_confidence_by_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per model with 95% Poisson confidence bounds.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return afr_confidence_by_model(drive_days(spark, tables_dir))
 
 
 def model_failure_rank_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per quarter, each model's failure-rate rank and its move since the previous quarter.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return model_failure_rank_change(drive_days(spark, tables_dir))
 
 
 def afr_by_brand_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per brand and calendar year; undated rows left out.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return afr_by_brand_year(drive_days(spark, tables_dir))
 
 
 def fleet_size_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct drives reporting per (date, brand); undated rows left out.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return fleet_size_daily(drive_days(spark, tables_dir))
 
 
 def capacity_in_service_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drives and raw capacity (TB) reporting each day, over the drive records in ``tables_dir``."""
     return capacity_in_service_daily(drive_days(spark, tables_dir))
 
 
 def capacity_mix_by_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct drives and drive-days per quarter and capacity class.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return capacity_mix_by_quarter(drive_days(spark, tables_dir))
 
 
 def rolling_30d_failure_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 30-day annualized failure rate per brand for each reporting day.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return rolling_failure_rate(drive_days(spark, tables_dir), 30)
 
 
 def top_failing_models_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five models with the most failed drive-days per calendar year, ties kept.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return top_failing_models_per_year(drive_days(spark, tables_dir), 5)
 
 
 def afr_by_age_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per brand and whole years of power-on time.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return afr_by_age_bucket(drive_days(spark, tables_dir))
 
 
 def monthly_failures_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per brand and calendar month with the change from the month before.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return monthly_failures_trend(drive_days(spark, tables_dir))
 
 
 def shrunk_afr_by_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-model annualized failure rate shrunk toward the model's brand rate.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return shrunk_afr_by_model(drive_days(spark, tables_dir))
 
 

@@ -180,48 +180,86 @@ def assert_consistent(check: DataFrame) -> None:
 # Jobs over a folder of tables.
 
 def daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: records with a non-null model, and the sum of failures.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return daily_summary(project_drive_columns(drive_days(spark, tables_dir)))
 
 
 def yearly_brand_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per calendar year of ``date`` and brand of ``model``.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return yearly_brand_failures(project_drive_columns(drive_days(spark, tables_dir)))
 
 
 def model_brands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct model string with its brand and record count.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return model_brands(drive_days(spark, tables_dir))
 
 
 def daily_brand_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with a model and failures per (date, brand), over the drive records in ``tables_dir``."""
     return daily_brand_summary(drive_days(spark, tables_dir))
 
 
 def quarterly_brand_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and failures per delivery quarter (``Q<n>_<yyyy>``) and brand.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return quarterly_brand_failures(drive_days(spark, tables_dir))
 
 
 def failures_pivot_brand_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly brand failures with one ``y<year>`` column per requested year.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return failures_pivot_brand_year(drive_days(spark, tables_dir))
 
 
 def datacenter_brand_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and failures per (datacenter, brand), per datacenter, and in total.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return datacenter_brand_rollup(drive_days(spark, tables_dir))
 
 
 def project_drive_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three report columns (date, model, failure) of the drive records in ``tables_dir``."""
     return project_drive_columns(drive_days(spark, tables_dir))
 
 
 def report_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(report, row_count) of the daily and yearly reports.
+
+    Reads the drive records in ``tables_dir``.
+    """
     records = project_drive_columns(drive_days(spark, tables_dir))
     return report_row_counts({"daily": daily_summary(records, ordered=False),
                               "yearly": yearly_brand_failures(records, ordered=False)})
 
 
 def vault_pod_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, distinct drives and failures per vault and pod of the delivery path.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return vault_pod_rollup(drive_days(spark, tables_dir))
 
 
 def report_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row checking that both reports account for the same failures.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return report_consistency(drive_days(spark, tables_dir))
 
 

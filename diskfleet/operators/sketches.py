@@ -149,20 +149,37 @@ def failed_serial_filter(df: DataFrame, false_positive_rate: float = 0.005) -> D
 # Jobs over a folder of tables.
 
 def approx_distinct_drives_by_model_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct serials per (model, quarter); the set of groups is exact.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return approx_distinct_drives(drive_days(spark, tables_dir))
 
 
 def approx_temperature_quantiles_by_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact reading count and approximate median and 95th percentile per model.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return approx_temperature_quantiles(drive_days(spark, tables_dir))
 
 
 def stratified_sample_by_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each record independently, at a lower rate for brands with many rows.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return stratified_sample_by_brand(drive_days(spark, tables_dir))
 
 
 def heavy_hitter_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Models holding at least ``report_share`` of all rows, over the drive records in ``tables_dir``."""
     return heavy_hitter_models(drive_days(spark, tables_dir))
 
 
 def failed_serial_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct serial: Bloom-filter screen for ever-failed drives, and the exact answer.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return failed_serial_filter(drive_days(spark, tables_dir))

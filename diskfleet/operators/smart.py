@@ -153,18 +153,34 @@ def smart_attribute_lift(df: DataFrame,
 # Jobs over a folder of tables.
 
 def temperature_stats_by_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact min, median, 95th percentile, max and mean temperature per model.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return temperature_stats_by_model(drive_days(spark, tables_dir))
 
 
 def age_at_failure_by_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per brand with median age (hours) and mean age (days) at failure.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return age_at_failure_by_brand(drive_days(spark, tables_dir))
 
 
 def smart_warning_precursors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of failed drives whose warning counters were non-zero before failure.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return smart_warning_precursors(drive_days(spark, tables_dir))
 
 
 def smart_attribute_lift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more often failed drives show each warning counter than healthy ones.
+
+    Reads the drive records in ``tables_dir``.
+    """
     return smart_attribute_lift(drive_days(spark, tables_dir))
 
 

@@ -32,6 +32,10 @@ def incremental_drop_load(lines: DataFrame, existing: DataFrame, records_path: s
 
 
 def incremental_drop_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse delivered day-file lines, append them, and summarize the new dates.
+
+    Reads the drive records and the raw day-file lines in ``tables_dir``.
+    """
     root = work_dir(spark, "incremental_drop")
     return incremental_drop_load(read_table(spark, tables_dir, "raw_lines"),
                                  drive_days(spark, tables_dir),

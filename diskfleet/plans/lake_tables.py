@@ -43,6 +43,10 @@ def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parquet_lake_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert the records to a table partitioned by year and quarter; rows per stored partition.
+
+    Reads the drive records in ``tables_dir``.
+    """
     path = work_dir(spark, "drive_days_by_quarter")
     convert_to_partitioned_table(drive_days(spark, tables_dir), path)
     return partition_row_counts(spark, path)
@@ -77,6 +81,10 @@ def read_quarterly_report(spark: SparkSession, path: str) -> DataFrame:
 
 def quarter_partition_overwrite_job(spark: SparkSession, tables_dir: str,
                                     quarter: str = "Q1_2020") -> DataFrame:
+    """Store the daily report by quarter, recompute one quarter, return the stored report.
+
+    Reads the drive records in ``tables_dir``.
+    """
     path = work_dir(spark, "daily_by_quarter")
     records = drive_days(spark, tables_dir)
     store_quarterly_report(daily_report_by_quarter(records), path)

@@ -233,12 +233,24 @@ FROM h GROUP BY header
 # Jobs over a folder of tables.
 
 def parse_day_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed drive records, one per data line of every accepted day file.
+
+    Reads the raw day-file lines in ``tables_dir``.
+    """
     return parse_day_files(read_table(spark, tables_dir, "raw_lines"))
 
 
 def quarantine_day_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the reader rejects: missing required columns and unparseable values.
+
+    Reads the raw day-file lines in ``tables_dir``.
+    """
     return quarantine_day_files(read_table(spark, tables_dir, "raw_lines"))
 
 
 def header_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct day-file headers, how many files use each, and missing required columns.
+
+    Reads the raw day-file lines in ``tables_dir``.
+    """
     return header_variants(read_table(spark, tables_dir, "raw_lines"))
