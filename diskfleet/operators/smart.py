@@ -86,6 +86,20 @@ def age_at_failure_by_brand(df: DataFrame) -> DataFrame:
                     "mean_age_days"))
 
 
+def failure_share_by_age(df: DataFrame) -> DataFrame:
+    """Each brand's failures split by whole years of power-on time, as shares.
+
+    Failures are failed drive-days (as for the age at failure); those
+    without an age form their own band (null ``age_years``). The share
+    window runs per brand over at most one row per age band.
+    """
+    events = failure_events(df).withColumn(
+        "age_years", F.floor(F.col("age_hours") / F.lit(8766)).cast("int"))
+    per_band = events.groupBy("brand", "age_years").agg(F.count(F.lit(1)).alias("failures"))
+    brand_total = F.sum("failures").over(Window.partitionBy("brand"))
+    return per_band.withColumn("share", F.col("failures") / brand_total)
+
+
 def _unpivot_attributes(row: DataFrame, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Turn one wide row of per-attribute measures into one row per attribute."""
     parts = []
@@ -168,6 +182,11 @@ def age_at_failure_by_brand_job(spark: SparkSession, tables_dir: str) -> DataFra
     return age_at_failure_by_brand(drive_days(spark, tables_dir))
 
 
+def brand_failure_share_by_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's failures split by whole years of power-on time, over the drive records in ``tables_dir``."""
+    return failure_share_by_age(drive_days(spark, tables_dir))
+
+
 def smart_warning_precursors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of failed drives whose warning counters were non-zero before failure.
 
@@ -218,6 +237,14 @@ SELECT e.brand, COUNT(*) AS failures, COUNT(e.age) AS with_age,
 FROM e GROUP BY e.brand
 """
 
+BRAND_FAILURE_SHARE_BY_AGE_SQL = f"""
+WITH e AS (
+  SELECT date, serial_number, MAX(smart_9_raw) AS age, MAX({brand_sql()}) AS brand
+  FROM drive_days WHERE date IS NOT NULL AND failure = 1 GROUP BY 1, 2),
+b AS (SELECT brand, CAST(floor(age / 8766) AS INTEGER) AS age_years, COUNT(*) AS failures FROM e GROUP BY 1, 2)
+SELECT brand, age_years, failures, failures / SUM(failures) OVER (PARTITION BY brand) AS share FROM b
+"""
+
 _ATTRS = ("smart_5_raw", "smart_187_raw", "smart_188_raw", "smart_197_raw", "smart_198_raw")
 
 SMART_WARNING_PRECURSORS_SQL = """

@@ -8,6 +8,7 @@ import pytest
 from diskfleet.operators import lifetimes as LT
 from diskfleet.operators import reliability as L
 from diskfleet.operators import reports as R
+from diskfleet.operators import smart as SM
 from tests.conftest import assert_matches_sql, duck_for
 
 
@@ -15,6 +16,7 @@ from tests.conftest import assert_matches_sql, duck_for
     (R.vault_pod_rollup_job, R.VAULT_POD_ROLLUP_SQL),
     (L.afr_confidence_by_model_job, L.AFR_CONFIDENCE_BY_MODEL_SQL),
     (L.model_failure_rank_change_job, L.MODEL_FAILURE_RANK_CHANGE_SQL),
+    (SM.brand_failure_share_by_age_job, SM.BRAND_FAILURE_SHARE_BY_AGE_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_added_match_sql(spark, request, job, sql, which):
