@@ -252,6 +252,20 @@ def afr_by_age_bucket(df: DataFrame) -> DataFrame:
             .withColumn("afr", annualized_rate("failures", "drive_days")))
 
 
+def fleet_age_profile_daily(df: DataFrame) -> DataFrame:
+    """Drives in service per day, brand and whole years of power-on time.
+
+    Each dated drive-day counts once, with the age and model of its latest
+    delivery (ties: largest power-on hours); drive-days without an age are
+    left out. Summed over days, this is the exposure behind
+    :func:`afr_by_age_bucket`.
+    """
+    ex = latest_per_drive_day(df, "model", tiebreak="smart_9_raw").where(F.col("smart_9_raw").isNotNull())
+    return (ex.groupBy("date", brand_of("model").alias("brand"),
+                       F.floor(F.col("smart_9_raw") / HOURS_PER_YEAR).cast("int").alias("age_years"))
+            .agg(F.count(F.lit(1)).alias("drives")))
+
+
 def monthly_failures_trend(df: DataFrame) -> DataFrame:
     """Failures per brand and calendar month with the change from the month before."""
     monthly = (df.where(F.col("date").isNotNull())
@@ -367,6 +381,11 @@ def afr_by_age_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return afr_by_age_bucket(drive_days(spark, tables_dir))
 
 
+def fleet_age_profile_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drives in service per day, brand and age year, over the drive records in ``tables_dir``."""
+    return fleet_age_profile_daily(drive_days(spark, tables_dir))
+
+
 def monthly_failures_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per brand and calendar month with the change from the month before.
 
@@ -503,6 +522,17 @@ SELECT {brand_sql()} AS brand, CAST(floor(smart_9_raw / 8766) AS INTEGER) AS age
 FROM e GROUP BY 1, 2
 """
 
+FLEET_AGE_PROFILE_DAILY_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY date, serial_number
+           ORDER BY loaded_at DESC, smart_9_raw DESC NULLS LAST, model DESC NULLS LAST) AS rn
+  FROM drive_days WHERE date IS NOT NULL)
+SELECT date, {brand_sql()} AS brand, CAST(floor(smart_9_raw / 8766) AS INTEGER) AS age_years,
+       COUNT(*) AS drives
+FROM r WHERE rn = 1 AND smart_9_raw IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 MONTHLY_FAILURES_TREND_SQL = f"""
 WITH m AS (
   SELECT {brand_sql()} AS brand, CAST(date_trunc('month', date) AS DATE) AS month,
