@@ -266,6 +266,20 @@ def fleet_age_profile_daily(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("drives")))
 
 
+def failures_by_datacenter_month(df: DataFrame) -> DataFrame:
+    """Drive-days, failed drive-days and annualized failure rate per datacenter and month.
+
+    Undated rows are left out; records without a datacenter form their own
+    group. Drive-days count each (date, serial) once per datacenter.
+    """
+    dated = df.where(F.col("date").isNotNull())
+    pairs = drive_day_flags(dated, "datacenter")
+    return (pairs.groupBy("datacenter", F.trunc("date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("drive_days"),
+                 F.count(F.when(F.col("failed"), 1)).alias("failures"))
+            .withColumn("afr", annualized_rate("failures", "drive_days")))
+
+
 def monthly_failures_trend(df: DataFrame) -> DataFrame:
     """Failures per brand and calendar month with the change from the month before."""
     monthly = (df.where(F.col("date").isNotNull())
@@ -386,6 +400,11 @@ def fleet_age_profile_daily_job(spark: SparkSession, tables_dir: str) -> DataFra
     return fleet_age_profile_daily(drive_days(spark, tables_dir))
 
 
+def failures_by_datacenter_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure rates per datacenter and month, over the drive records in ``tables_dir``."""
+    return failures_by_datacenter_month(drive_days(spark, tables_dir))
+
+
 def monthly_failures_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per brand and calendar month with the change from the month before.
 
@@ -533,6 +552,16 @@ SELECT date, {brand_sql()} AS brand, CAST(floor(smart_9_raw / 8766) AS INTEGER)
 FROM r WHERE rn = 1 AND smart_9_raw IS NOT NULL GROUP BY 1, 2, 3
 """
 
+FAILURES_BY_DATACENTER_MONTH_SQL = f"""
+WITH p AS (
+  SELECT datacenter, date, serial_number, bool_or(coalesce(failure = 1, false)) AS failed
+  FROM drive_days WHERE date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT datacenter, CAST(date_trunc('month', date) AS DATE) AS month, COUNT(*) AS drive_days,
+       COUNT(*) FILTER (WHERE failed) AS failures,
+       {_AFR.format(d='COUNT(*)', f='COUNT(*) FILTER (WHERE failed)')} AS afr
+FROM p GROUP BY 1, 2
+"""
+
 MONTHLY_FAILURES_TREND_SQL = f"""
 WITH m AS (
   SELECT {brand_sql()} AS brand, CAST(date_trunc('month', date) AS DATE) AS month,

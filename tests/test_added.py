@@ -18,6 +18,7 @@ from tests.conftest import assert_matches_sql, duck_for
     (L.model_failure_rank_change_job, L.MODEL_FAILURE_RANK_CHANGE_SQL),
     (SM.brand_failure_share_by_age_job, SM.BRAND_FAILURE_SHARE_BY_AGE_SQL),
     (L.fleet_age_profile_daily_job, L.FLEET_AGE_PROFILE_DAILY_SQL),
+    (L.failures_by_datacenter_month_job, L.FAILURES_BY_DATACENTER_MONTH_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_added_match_sql(spark, request, job, sql, which):
