@@ -47,3 +47,20 @@ def test_expected_failures_against_direct_sum(spark, sf01):
         want = float(np.sum(1 - np.exp((ages / lam) ** k - ((ages + 91) / lam) ** k)))
         assert got[brand].drives_in_service == len(ages)
         assert got[brand].expected_failures == pytest.approx(want, rel=1e-9)
+
+
+def test_vault_pod_rollup_handles_odd_paths(spark):
+    rows = [("data_Q1_2019/v1/p1/2019-01-01.csv", "A", 1), ("data_Q1_2019/v1/p1/2019-01-02.csv", "A", 0),
+            ("data_Q1_2019/notes.csv", "B", None), ("flat.csv", "C", 1)]
+    df = spark.createDataFrame(rows, "source_file string, serial_number string, failure int")
+    got = {(r.vault, r.pod): (r.records, r.drives, r.failures) for r in R.vault_pod_rollup(df).collect()}
+    assert got == {("v1", "p1"): (2, 1, 1), (None, None): (2, 2, 1)}
+
+
+def test_datacenter_month_keeps_missing_datacenter(spark):
+    import datetime as dt
+    d = dt.date(2020, 1, 5)
+    rows = [(d, "A", None, 1), (d, "A", None, 1), (d, "B", "dc1", 0), (None, "C", "dc1", 1)]
+    df = spark.createDataFrame(rows, "date date, serial_number string, datacenter string, failure int")
+    got = {r.datacenter: (r.drive_days, r.failures) for r in L.failures_by_datacenter_month(df).collect()}
+    assert got == {None: (1, 1), "dc1": (1, 0)}
