@@ -48,3 +48,17 @@ def test_consistency_check_scans_once(spark, sf001):
 def test_parser_splits_each_line_once(spark, sf001):
     plan = _plan(day_files.parse_day_files_job(spark, sf001))
     assert plan.count("split(text") == 1
+
+
+def test_lake_lines_join_headers_by_broadcast(spark):
+    import os
+
+    from diskfleet.session import work_dir
+    from diskfleet.sources.lake import read_lake_lines
+    lake = work_dir(spark, "lake")
+    local = lake[len("file:"):] if lake.startswith("file:") else lake
+    os.makedirs(f"{local}/q1/p0")
+    with open(f"{local}/q1/p0/2019-01-01.csv", "w") as f:
+        f.write("date,model,failure\n2019-01-01,ST1,0\n")
+    plan = _plan(read_lake_lines(spark, lake))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
