@@ -81,3 +81,15 @@ def test_quarter_label_validation(spark):
     assert out["q1_2020 "] == ("invalid_label", None, 1)
     assert out["Q2_2019"][0] == "inactive" and out["Q2_2019"][2] == 2
     assert out["Q3_2019"][0] == "inactive"
+
+
+def test_member_actions_follow_first_matching_rule(spark):
+    members = ["data_Q1_2019/", "/etc/x.csv", "data_Q1_2019/../x.csv", "a/..hidden/x.csv",
+               "__MACOSX/data/._x.csv", "data/.DS_Store", "data/p0/2019-01-01.csv", "data/p0/x.CSV",
+               "data/notes.txt", "..", "a/b.csv/"]
+    df = spark.createDataFrame([("a.zip", m, 1) for m in members], "archive string, member string, size_bytes long")
+    got = {r.member: r.action for r in DV.archive_member_safety(df).collect()}
+    assert got == {"data_Q1_2019/": "directory", "/etc/x.csv": "unsafe", "data_Q1_2019/../x.csv": "unsafe",
+                   "a/..hidden/x.csv": "day_file", "__MACOSX/data/._x.csv": "junk", "data/.DS_Store": "junk",
+                   "data/p0/2019-01-01.csv": "day_file", "data/p0/x.CSV": "other", "data/notes.txt": "other",
+                   "..": "unsafe", "a/b.csv/": "directory"}
