@@ -26,14 +26,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values(lower: bool) -> np.ndarray:
-    codes = np.arange(256, dtype=np.uint64)
-    if lower:
-        codes[65:91] += np.uint64(32)
-    return _mix(codes + np.uint64(1))
-
-
-_EXACT, _LOWER = _byte_values(False), _byte_values(True)
+_BYTES = _mix(np.arange(1, 257, dtype=np.uint64))
 _IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 
@@ -61,13 +54,14 @@ class Words(NamedTuple):
 def hash_words(texts: Sequence[bytes], lower: bool = True) -> Words:
     """Hash the words of some texts, by default with A-Z lower-cased.
 
-    ``last_bytes`` holds each word's last two bytes (as they are in the text).
+    ``last_bytes`` holds each word's last two bytes, lower-cased alike.
     """
-    data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
+    joined = b" " + b" ".join(texts) + b" "
+    data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
     inside = ~_IS_SPACE[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    sums = (_LOWER if lower else _EXACT)[data]
+    sums = _BYTES[data]
     sums *= _power_table(1, len(data))[:len(data)]
     np.cumsum(sums, out=sums)
     hashes = (sums[ends - 1] - sums[starts - 1]) * _power_table(-1, len(data))[starts]
