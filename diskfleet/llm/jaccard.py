@@ -192,27 +192,47 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Each document's number of shingles and its group of near duplicates.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
-    one row per row: ``doc_id``, ``n_shingles``, ``set_id`` (equal for equal
-    sets) and ``component_id``, the smallest doc_id that chains of links reach.
-    Documents without words keep their own id.
+    one row per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``set_id`` (equal
+    for equal sets), ``root`` (equal for sets that chains of links connect) and
+    ``component_id``, the smallest doc_id that they reach. Documents without
+    words keep their own id.
     """
     docs = docs.select("doc_id", "text")
-    looked = stored(docs.select("doc_id", _summary("text").alias("s")).select("doc_id", "s.*"), "shingle-summaries")
+    looked = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _summary("text").alias("s"))
+                    .select("doc_id", "text_hash", "s.*"), "shingle-summaries")
     chosen = _promising(looked)
     texts = (docs.join(chosen.withColumnRenamed("doc_id", "chosen_id"), F.col("doc_id").eqNullSafe(F.col("chosen_id")))
              .select("set_id", _whole("text").alias("s")).where("set_id = s.set_id")
              .groupBy("set_id").agg(F.first("s.shingles").alias("shingles")))
     sets = stored(_grouped(stored(texts, "shingle-sets")), "shingle-groups")
     roots = components(_links(sets))
-    members = (looked.select("doc_id", "n_shingles", "set_id")
-               .join(roots.withColumnRenamed("id", "set_id"), "set_id", "left")
+    members = (looked.drop("first_look").join(roots.withColumnRenamed("id", "set_id"), "set_id", "left")
                .withColumn("root", F.coalesce("root", "set_id")))
     smallest = members.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (members.join(smallest, "root", "left")
-            .select("doc_id", "n_shingles", "set_id",
+            .select("doc_id", "text_hash", "n_shingles", "set_id", "root",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def keep_one(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the document with the smallest id, columns unchanged.
+
+    Documents without words all stay. Of rows that repeat both id and text one stays.
+    """
+    found = stored(near_duplicates(docs).where("n_shingles > 0").select("doc_id", "text_hash", "root"), "near-duplicates")
+    first = found.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    rows = found.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    others = stored(rows.join(first, "root").withColumn("stays", F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
+                    .where("NOT stays OR rows > 1")
+                    .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "stays"), "duplicates")
+    named = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    joined = named.join(others, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    kept = joined.where("stays IS NULL").select("row.*")
+    if others.where("stays").isEmpty():
+        return kept
+    return kept.union(joined.where("stays").dropDuplicates(["doc_id", "text_hash"]).select("row.*"))
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates(read_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
