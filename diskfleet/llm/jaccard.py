@@ -202,8 +202,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     .select("doc_id", "text_hash", "s.*"), "shingle-summaries")
     chosen = _promising(looked)
     texts = (docs.join(chosen.withColumnRenamed("doc_id", "chosen_id"), F.col("doc_id").eqNullSafe(F.col("chosen_id")))
-             .select("set_id", _whole("text").alias("s")).where("set_id = s.set_id")
-             .groupBy("set_id").agg(F.first("s.shingles").alias("shingles")))
+             .select("set_id", _whole("text").alias("s"))
+             # An id can repeat with another text. As a filter, this would be tested on all documents before the join.
+             .groupBy("set_id").agg(F.first(F.when(F.col("set_id") == F.col("s.set_id"), F.col("s.shingles")), True).alias("shingles")))
     sets = stored(_grouped(stored(texts, "shingle-sets")), "shingle-groups")
     roots = components(_links(sets))
     members = (looked.drop("first_look").join(roots.withColumnRenamed("id", "set_id"), "set_id", "left")

@@ -1,7 +1,7 @@
 """Words and word shingles of many texts at once, as 64-bit hashes in numpy arrays.
 
 A word is a run of bytes other than space and the control characters tab to
-carriage return. Texts are hashed together in slices of a few megabytes, so
+carriage return. Texts are hashed together in slices of about a megabyte, so
 memory stays bounded however many texts a task holds.
 """
 
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 1
