@@ -25,8 +25,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.window import Window
 
-from diskfleet.llm.stored import stored
+from diskfleet.llm.stored import small_side, stored
 from diskfleet.llm.words import shingle_sets, slices
 from diskfleet.sources.tables import read_table
 
@@ -71,10 +72,10 @@ def _whole(texts: pd.Series) -> pd.DataFrame:
 
 def _promising(sets: DataFrame) -> DataFrame:
     """Ids of the sets whose first-look shingles leave a link possible, each with one document."""
-    postings = sets.select("set_id", F.explode("first_look").alias("shingle"))
-    shared = (postings.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-              .where("a <> b").select("shingle"))
-    found = postings.join(shared, "shingle").groupBy("set_id").agg(F.count("*").alias("found"))
+    own = Window.partitionBy("shingle")
+    found = (sets.select("set_id", F.explode("first_look").alias("shingle"))
+             .select("set_id", F.min("set_id").over(own).alias("a"), F.max("set_id").over(own).alias("b"))
+             .where("a <> b").groupBy("set_id").agg(F.count("*").alias("found")))
     return (sets.where("n_shingles > 0").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                  F.first("n_shingles").alias("size"), F.first(F.size("first_look")).alias("looked"))
@@ -200,8 +201,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     looked = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _summary("text").alias("s"))
                     .select("doc_id", "text_hash", "s.*"), "shingle-summaries")
-    chosen = _promising(looked)
-    texts = (docs.join(chosen.withColumnRenamed("doc_id", "chosen_id"), F.col("doc_id").eqNullSafe(F.col("chosen_id")))
+    chosen = small_side(stored(_promising(looked).withColumnRenamed("doc_id", "chosen_id"), "promising"))
+    texts = (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")))
              .select("set_id", _whole("text").alias("s"))
              # An id can repeat with another text. As a filter, this would be tested on all documents before the join.
              .groupBy("set_id").agg(F.first(F.when(F.col("set_id") == F.col("s.set_id"), F.col("s.shingles")), True).alias("shingles")))
@@ -227,7 +228,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
                     .where("NOT stays OR rows > 1")
                     .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "stays"), "duplicates")
     named = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    joined = named.join(others, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    joined = named.join(small_side(others), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
     kept = joined.where("stays IS NULL").select("row.*")
     if others.where("stays").isEmpty():
         return kept

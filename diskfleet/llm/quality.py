@@ -63,8 +63,9 @@ def text_counts(texts: pd.Series) -> pd.DataFrame:
 
 def _measures(counts: str) -> dict[str, Column]:
     of = lambda name: F.col(f"{counts}.{name}")
-    return {"symbol_share": of("n_symbols") / of("word_chars"), "duplicate_line_share": of("n_dup_lines") / of("n_lines"),
-            "repeat_share": of("n_repeat_words") / of("n_words"), "word_length": of("word_chars") / of("n_words")}
+    share = lambda part, whole: F.try_divide(of(part), of(whole))
+    return {"symbol_share": share("n_symbols", "word_chars"), "duplicate_line_share": share("n_dup_lines", "n_lines"),
+            "repeat_share": share("n_repeat_words", "n_words"), "word_length": share("word_chars", "n_words")}
 
 
 def base_failed(counts: str) -> Column:

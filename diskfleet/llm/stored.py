@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from diskfleet.session import work_dir
 
@@ -16,3 +16,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a few numbers each that every task can hold (about 50 MB).
+SMALL_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """Mark a stored table of numbers for a broadcast join if it has few enough rows, else leave the join to a shuffle."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
