@@ -115,7 +115,7 @@ def drive_durations(df: DataFrame) -> DataFrame:
     return (per_drive.where(F.col("first_date").isNotNull())
             .select("serial_number", F.col("first.brand").alias("brand"),
                     (F.datediff("last_date", "first_date") + 1).cast("int").alias("duration"),
-                    F.col("event")))
+                    F.col("event"), "last_date"))
 
 
 def duration_counts(durations: DataFrame) -> DataFrame:
@@ -227,9 +227,12 @@ def weibull_fit_from_durations(durations: DataFrame) -> DataFrame:
     return counts.groupBy("brand").applyInPandas(_fit_brand, WEIBULL_SCHEMA)
 
 
-def expected_failures_next_period(df: DataFrame, horizon_days: int = 91) -> DataFrame:
+def expected_failures_next_period(df: DataFrame, horizon_days: int = 91,
+                                  max_silence_days: int = 30) -> DataFrame:
     """Expected failures per brand among drives still running, over the next period.
 
+    A drive still runs if it hasn't failed and its last report is at most
+    ``max_silence_days`` older than the fleet's; others were removed.
     Each running drive of age a (days in service) fails within the horizon h
     with probability 1 - S(a + h) / S(a) under its brand's fitted Weibull
     survival S; the expectation is the sum over drives. The fitted
@@ -237,7 +240,9 @@ def expected_failures_next_period(df: DataFrame, horizon_days: int = 91) -> Data
     """
     durations = drive_durations(df).checkpoint(eager=True)
     fits = weibull_fit_from_durations(durations).select("brand", "shape", "scale")
-    running = durations.where(~F.col("event")).join(F.broadcast(fits), "brand")
+    newest = durations.agg(F.max("last_date")).first()[0]
+    recent = F.datediff(F.lit(newest).cast("date"), "last_date") <= max_silence_days
+    running = durations.where(~F.col("event") & recent).join(F.broadcast(fits), "brand")
     a = F.col("duration").cast("double") / F.col("scale")
     b = (F.col("duration").cast("double") + F.lit(float(horizon_days))) / F.col("scale")
     p_fail = F.lit(1.0) - F.exp(F.pow(a, F.col("shape")) - F.pow(b, F.col("shape")))

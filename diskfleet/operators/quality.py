@@ -82,12 +82,13 @@ def merge_daily_serving(served: DataFrame, fresh: DataFrame) -> DataFrame:
     row. Both sides are unioned with a priority and reduced by one aggregate.
     """
     ranked = (fresh.select("date", F.struct(F.lit(1).alias("p"),
-                                            F.lit(None).cast("timestamp").alias("loaded_at"),
+                                            F.current_timestamp().alias("loaded_at"),
                                             "count", "failure").alias("k"))
               .unionByName(served.select("date", F.struct(F.lit(0).alias("p"), "loaded_at",
                                                           "count", "failure").alias("k"))))
     return (ranked.groupBy("date").agg(F.max("k").alias("k"))
-            .select("date", F.col("k.count").alias("count"), F.col("k.failure").alias("failure")))
+            .select("date", F.col("k.count").alias("count"), F.col("k.failure").alias("failure"),
+                    F.col("k.loaded_at").alias("loaded_at")))
 
 
 # Jobs over a folder of tables.

@@ -16,6 +16,7 @@ across tasks when it is not.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +25,14 @@ from pyspark.sql import types as T
 
 from diskfleet.functions.paths import is_day_file
 from diskfleet.schemas import DAY_FILE_COLUMNS, REQUIRED_DAY_FILE_COLUMNS
-from diskfleet.sources.lake import read_lake_lines
+from diskfleet.session import work_dir
+from diskfleet.sources.lake import lake_headers, read_lake_lines
 from diskfleet.sources.tables import read_table
 
-# Split on commas outside double quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+log = logging.getLogger(__name__)
+
+# A comma and the field after it; commas inside double quotes belong to the field.
+_QUOTED_FIELD = r',((?:"[^"]*"|[^",]++|")*+)'
 # A whole day string in ISO form, checked before parsing.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # An integer: optional sign and digits, nothing else.
@@ -46,8 +50,13 @@ def _unquote(field: Column) -> Column:
 
 
 def split_csv_line(line: Column) -> Column:
-    """Fields of one CSV line, quotes removed, white space kept."""
-    return F.transform(F.split(line, _FIELD_SPLIT, -1), _unquote)
+    """Fields of one CSV line, quotes removed, white space kept.
+
+    Lines without a quote, nearly all, are split at their commas alone. Either
+    way the cost grows with the line's length, not with its square.
+    """
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_QUOTED_FIELD), F.lit(1)), _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def parse_value(raw: Column, dtype: T.DataType) -> Column:
@@ -97,8 +106,9 @@ def bound_fields(lines: DataFrame, required: Sequence[str] = REQUIRED_DAY_FILE_C
         joined = (lines.where(is_day_file("path") & F.coalesce(F.col("line_no") > 1, F.lit(True)))
                   .select(*keep, "path", "line_no",
                           F.regexp_replace(_clean(F.col("line")), "^\ufeff", "").alias("text"),
-                          _header_text(F.col("header")).alias("header"))
-                  .withColumn("fields", split_csv_line(F.col("header")))
+                          _header_text(F.col("header")).alias("header"),
+                          F.col("fields") if "fields" in lines.columns
+                          else split_csv_line(_header_text(F.col("header"))).alias("fields"))
                   .where(F.size(_missing(F.col("fields"), required)) == 0))
     else:
         heads = day_file_headers(lines).where(F.size(_missing(F.col("fields"), required)) == 0)
@@ -124,8 +134,20 @@ def parse_day_files(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def read_lake_records(spark: SparkSession, lake_root: str, glob: str | None = None) -> DataFrame:
-    """Typed drive records of every day file under ``lake_root`` (optionally by name glob)."""
-    return parse_day_files(read_lake_lines(spark, lake_root, glob))
+    """Typed drive records of every day file under ``lake_root`` (optionally by name glob).
+
+    Files whose header lacks a required column are quarantined: each is named,
+    with the columns it lacks, in a table whose path is logged as a warning.
+    """
+    headers = lake_headers(spark, lake_root, glob)
+    headers = headers.withColumn("fields", split_csv_line(_header_text(F.col("header")))).checkpoint(eager=True)
+    missing = _missing(F.col("fields"), REQUIRED_DAY_FILE_COLUMNS)
+    rejected = headers.where(F.size(missing) > 0)
+    if not rejected.isEmpty():
+        path = work_dir(spark, "rejected-day-files")
+        rejected.select(F.col("key").alias("path"), missing.alias("missing")).write.parquet(path)
+        log.warning("day files without a required column were left out; they are listed in %s", path)
+    return parse_day_files(read_lake_lines(spark, lake_root, glob, headers))
 
 
 def read_drive_stats(spark: SparkSession, lake_root: str, glob: str | None = None) -> DataFrame:

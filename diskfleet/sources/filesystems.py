@@ -22,6 +22,8 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
         # so the scheme is stripped as text rather than parsed as a URL.
         path = uri[len("file://"):] if uri.startswith("file://") else uri[len("file:"):]
         return pafs.LocalFileSystem(), path
+    if uri.startswith(("s3a://", "s3n://")):  # Hadoop's names for what pyarrow calls s3
+        uri = "s3" + uri[3:]
     if "://" in uri:
         return pafs.FileSystem.from_uri(uri)
     return pafs.LocalFileSystem(), os.path.abspath(uri)
@@ -42,20 +44,24 @@ def is_inside(relative: str) -> bool:
 def write_stream_atomically(dest_uri: str, chunks) -> int:
     """Write an iterable of byte chunks to ``dest_uri`` via a temporary name.
 
+    Object stores show a file only once it is complete, so there it is written
+    under its own name.
     Returns the number of bytes written. Parent folders are created.
     """
     filesystem, path = resolve(dest_uri)
     parent = posixpath.dirname(path)
     if parent:
         filesystem.create_dir(parent, recursive=True)
-    tmp = posixpath.join(parent, f".{posixpath.basename(path)}.{uuid.uuid4().hex}.part")
+    direct = filesystem.type_name in ("s3", "gcs", "abfs")
+    tmp = path if direct else posixpath.join(parent, f".{posixpath.basename(path)}.{uuid.uuid4().hex}.part")
     written = 0
     try:
         with filesystem.open_output_stream(tmp) as out:
             for chunk in chunks:
                 out.write(chunk)
                 written += len(chunk)
-        filesystem.move(tmp, path)
+        if not direct:
+            filesystem.move(tmp, path)
     except BaseException:
         try:
             filesystem.delete_file(tmp)

@@ -167,12 +167,10 @@ def list_all_files(spark: SparkSession, root: str) -> DataFrame:
 
 HEADER_SCHEMA = "path string, header string"
 
-# Largest header table, in estimated bytes, broadcast to the line-reading tasks.
-MAX_HEADER_BROADCAST_BYTES = 256 << 20
-# Estimated bytes per file in the header table (path, key and header text).
-HEADER_ROW_BYTES = 1024
+# Largest header table, in measured bytes of text, broadcast to the line-reading tasks.
+MAX_HEADER_BROADCAST_BYTES = 64 << 20
 
-# Bytes read from the start of a file to find its header line.
+# Bytes read at a time from the start of a file until its header line ends.
 HEADER_PROBE_BYTES = 1 << 16
 
 
@@ -182,7 +180,10 @@ def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in batch["path"]:
             filesystem, local = resolve(path)
             with filesystem.open_input_stream(local) as stream:
-                head = stream.read(HEADER_PROBE_BYTES)
+                head = chunk = stream.read(HEADER_PROBE_BYTES)
+                while chunk and b"\n" not in chunk:
+                    chunk = stream.read(HEADER_PROBE_BYTES)
+                    head += chunk
             heads.append(head.split(b"\n", 1)[0].decode("utf-8", errors="replace"))
         yield pd.DataFrame({"path": list(batch["path"]), "header": heads})
 
@@ -192,22 +193,32 @@ def file_headers(files: DataFrame) -> DataFrame:
     return files.select("path").mapInPandas(_first_lines, HEADER_SCHEMA)
 
 
-def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+def lake_headers(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """(file_uri, key, header) of the lake's day files."""
+    files = lake_day_files(spark, root, glob).checkpoint(eager=True)
+    return (file_headers(files).join(files.select("path", "key", "file_uri"), "path")
+            .select("file_uri", "key", "header"))
+
+
+def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None,
+                    headers: DataFrame | None = None) -> DataFrame:
     """Lines of the lake's day files with each file's header, read by Spark's text source.
 
     The text source splits large files across tasks and stays in the JVM;
     ``_metadata.file_path`` ties every line to its file, whose header (first
-    line) comes from a small per-file probe joined back by path. The header
-    table is broadcast when its estimated size (files x 1 KiB) is within
+    line) comes from a small per-file probe joined back by path (``headers``,
+    by default from :func:`lake_headers`; further columns are kept). The header
+    table is broadcast when its measured text is within
     ``MAX_HEADER_BROADCAST_BYTES``; otherwise the join shuffles and adaptive
     execution splits skewed files. The output has ``path`` (relative key),
     ``line`` and ``header``; line numbers are not tracked, and the header
     line itself is recognized by its text.
     """
-    files = lake_day_files(spark, root, glob).checkpoint(eager=True)
-    headers = (file_headers(files).join(files.select("path", "key", "file_uri"), "path")
-               .drop("path"))
-    if files.count() * HEADER_ROW_BYTES <= MAX_HEADER_BROADCAST_BYTES:
+    if headers is None:
+        headers = lake_headers(spark, root, glob).checkpoint(eager=True)
+    # A header's fields, where they are given, take about as much again.
+    held = headers.agg(F.sum(F.length("file_uri") + F.length("key") + 2 * F.length("header"))).first()[0] or 0
+    if held <= MAX_HEADER_BROADCAST_BYTES:
         # One small row per file: ship it to every task instead of shuffling the lines.
         headers = F.broadcast(headers)
     reader = spark.read.option("recursiveFileLookup", "true")
@@ -216,7 +227,8 @@ def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     text = reader.text(root).select(F.col("_metadata.file_path").alias("file_uri"),
                                     F.col("value").alias("line"))
     return (text.join(headers, "file_uri")
-            .select(F.col("key").alias("path"), F.lit(None).cast("int").alias("line_no"), "line", "header"))
+            .select(F.col("key").alias("path"), F.lit(None).cast("int").alias("line_no"), "line",
+                    *(c for c in headers.columns if c not in ("file_uri", "key"))))
 
 
 def file_catalog(spark: SparkSession, root: str, suffix: str | None = ".csv") -> DataFrame:

@@ -40,7 +40,9 @@ def test_poisson_bounds_close_to_exact(spark):
 def test_expected_failures_against_direct_sum(spark, sf01):
     records = spark.read.parquet(f"{sf01}/drive_days.parquet")
     fits = {r.brand: (r.shape, r.scale) for r in LT.weibull_lifetime_fit_by_brand(records).collect()}
-    running = [r for r in LT.drive_durations(records).collect() if not r.event and r.brand in fits]
+    drives = LT.drive_durations(records).collect()
+    newest = max(r.last_date for r in drives)
+    running = [r for r in drives if not r.event and (newest - r.last_date).days <= 30 and r.brand in fits]
     got = {r.brand: r for r in LT.expected_failures_next_period(records, 91).collect()}
     for brand, (k, lam) in fits.items():
         ages = np.array([r.duration for r in running if r.brand == brand], dtype=float)

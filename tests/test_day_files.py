@@ -30,6 +30,17 @@ def test_reader_matches_sql(spark, request, job, sql, which):
     assert_matches_sql(job(spark, tables), duck_for(tables), sql)
 
 
+def test_lake_reads_long_headers_and_names_rejected_files(spark, tmp_path, caplog):
+    wide = ",".join([HEADER, *(f"smart_{i}_note_{'x' * 40}" for i in range(2000))])
+    assert len(wide) > 1 << 16
+    (tmp_path / "wide.csv").write_text(f'{wide}\n2020-07-01,S1,"WDC, X",100,1{"," * 2000}\n')
+    (tmp_path / "short.csv").write_text("date,serial_number,model\n2020-07-01,S2,CT1\n")
+    rows = D.read_lake_records(spark, str(tmp_path)).collect()
+    assert [(r.path, r.model, r.failure) for r in rows] == [("wide.csv", "WDC, X", 1)]
+    listed = spark.read.parquet(caplog.records[-1].args[0]).collect()
+    assert [(r.path, r.missing) for r in listed] == [("short.csv", ["failure"])]
+
+
 def test_edge_lines(spark):
     files = {
         "q/a/2020-07-01.csv": ["﻿" + HEADER + "\r", '2020-07-01,S1,"WDC, X",100,1\r', "",

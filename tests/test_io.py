@@ -209,3 +209,12 @@ def test_five_types_survive_csv_and_jdbc(spark):
     url = _derby()
     write_jdbc(df, url, "types", properties=DERBY, partitions=1)
     assert sorted(tuple(r) for r in read_jdbc(spark, url, "types", DERBY).collect()) == want
+
+
+def test_hadoop_names_of_object_stores_are_understood(monkeypatch):
+    from diskfleet.sources import filesystems
+
+    asked = []
+    monkeypatch.setattr(filesystems.pafs, "FileSystem", type("Named", (), {"from_uri": staticmethod(lambda uri: asked.append(uri))}))
+    filesystems.resolve("s3a://bucket/lake/day.csv")
+    assert asked == ["s3://bucket/lake/day.csv"]
