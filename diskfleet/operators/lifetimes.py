@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from diskfleet.functions.brands import brand_of, brand_sql
+from diskfleet.functions.brands import BRAND_RULES, DEFAULT_BRAND, brand_of, brand_sql
 from diskfleet.sources.tables import drive_days
 
 
@@ -107,13 +107,16 @@ def drive_durations(df: DataFrame) -> DataFrame:
     The brand comes from the model on the earliest-dated row (the smallest
     brand if copies of that row disagree).
     """
-    first = F.min(F.when(F.col("date").isNotNull(),
-                         F.struct("date", brand_of("model").alias("brand"))))
+    # Day and brand number in one integer: a minimum over a struct would sort all rows.
+    brands = sorted({DEFAULT_BRAND, *(brand for _, brand in BRAND_RULES)})
+    number = brand_of("model", [(prefixes, brands.index(brand)) for prefixes, brand in BRAND_RULES],
+                      brands.index(DEFAULT_BRAND))
+    first = F.min(F.unix_date("date").cast("long") * len(brands) + number)
     per_drive = (df.groupBy("serial_number")
                  .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                       F.max(_failed()).alias("event"), first.alias("first")))
     return (per_drive.where(F.col("first_date").isNotNull())
-            .select("serial_number", F.col("first.brand").alias("brand"),
+            .select("serial_number", F.get(F.lit(brands), F.pmod("first", F.lit(len(brands))).cast("int")).alias("brand"),
                     (F.datediff("last_date", "first_date") + 1).cast("int").alias("duration"),
                     F.col("event"), "last_date"))
 

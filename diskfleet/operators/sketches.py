@@ -6,17 +6,15 @@
 * a per-brand Bernoulli sample whose rate depends on the brand's size;
 * heavy-hitter models found with the frequent-items sketch, then counted
   exactly for the few candidates it returns;
-* a Bloom filter of failed serials: built as a bit array by an aggregation,
-  its size derived from the number of failed drives and checked before it is
-  broadcast to the tasks that test membership.
+* a Bloom filter of failed serials: cut into segments of one row each, whose
+  number follows from the number of failed drives, and joined to the serials
+  that it screens.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,71 +77,65 @@ def heavy_hitter_models(df: DataFrame, support: float = 0.04, report_share: floa
             .where(F.col("est_share") >= report_share))
 
 
-# Largest Bloom filter, in bytes, that is broadcast to every task.
-MAX_FILTER_BYTES = 256 << 20
+# 64-bit words in each segment of a Bloom filter.
+SEGMENT_WORDS = 256
 
 
 def bloom_parameters(n: int, false_positive_rate: float) -> tuple[int, int]:
-    """Bits and hash count of an optimal Bloom filter for ``n`` items."""
-    n = max(n, 1)
-    bits = max(64, math.ceil(-n * math.log(false_positive_rate) / (math.log(2) ** 2)))
-    hashes = max(1, round(bits / n * math.log(2)))
-    return bits, hashes
+    """Segments and hash count of a Bloom filter for ``n`` items."""
+    bits_per_key = -math.log(false_positive_rate) / math.log(2) ** 2
+    segments = max(1, math.ceil(n * bits_per_key / (64 * SEGMENT_WORDS)))
+    return segments, max(1, round(bits_per_key * math.log(2)))
 
 
-def bloom_positions(key: Column, bits: int, hashes: int) -> Column:
-    """Bit positions of a key: double hashing with two independent 64/32-bit hashes."""
-    h1 = F.pmod(F.xxhash64(key), F.lit(bits))
-    h2 = F.pmod(F.hash(key).cast("long"), F.lit(bits))
-    return F.array(*[F.pmod(h1 + F.lit(i) * h2, F.lit(bits)) for i in range(hashes)])
+def bloom_segment(key: Column, segments: int) -> Column:
+    """The segment that holds a key's bits."""
+    return F.pmod(F.xxhash64(key), F.lit(segments))
 
 
-def build_bloom_filter(keys: DataFrame, column: str, false_positive_rate: float = 0.005):
-    """Bit array (numpy uint64 words), bit count and hash count for the distinct keys.
+def bloom_positions(key: Column, hashes: int) -> Column:
+    """Bit positions of a key in its segment, by double hashing; the odd step keeps them distinct."""
+    bits = 64 * SEGMENT_WORDS
+    start = F.pmod(F.hash(key), F.lit(bits))
+    step = F.pmod(F.xxhash64(F.lit("step"), key), F.lit(bits // 2)) * 2 + 1
+    return F.array(*[F.pmod(start + i * step, F.lit(bits)).cast("int") for i in range(hashes)])
 
-    Words are OR-aggregated by Spark; only the set words (at most bits/64
-    rows, whose bound is checked first) reach the driver.
+
+def build_bloom_filter(keys: DataFrame, column: str, false_positive_rate: float = 0.005) -> tuple[DataFrame, int, int]:
+    """Filter rows (``segment``, ``words``), the number of segments and the hash count for the distinct keys.
+
+    Each segment is one row of ``SEGMENT_WORDS`` bit words, so a filter of any
+    size stays distributed. A null key counts as a key.
     """
-    distinct = keys.select(column).where(F.col(column).isNotNull()).distinct()
-    n = distinct.count()
-    bits, hashes = bloom_parameters(n, false_positive_rate)
-    if bits // 8 > MAX_FILTER_BYTES:
-        raise ValueError(f"a filter of {bits // 8} bytes exceeds {MAX_FILTER_BYTES}")
-    pos = F.explode(bloom_positions(F.col(column), bits, hashes)).alias("pos")
-    words = (distinct.select(pos)
-             .groupBy((F.col("pos") / 64).cast("long").alias("w"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(pos % 64))")).alias("v")))
-    array = np.zeros((bits + 63) // 64, dtype=np.uint64)
-    for row in words.toLocalIterator():
-        array[row["w"]] = np.uint64(row["v"] & 0xFFFFFFFFFFFFFFFF)
-    return array, bits, hashes
-
-
-def might_contain(spark: SparkSession, bit_words: np.ndarray, bits: int, hashes: int, key: Column) -> Column:
-    """Bloom-filter membership test of ``key`` against a broadcast bit array."""
-    shared = spark.sparkContext.broadcast(bit_words)
-
-    @F.pandas_udf("boolean")
-    def test(positions: pd.Series) -> pd.Series:
-        words = shared.value
-        flat = np.concatenate(positions.to_numpy()).astype(np.uint64) if len(positions) else np.array([], np.uint64)
-        hit = (words[(flat >> np.uint64(6)).astype(np.int64)] >> (flat & np.uint64(63))) & np.uint64(1)
-        return pd.Series(hit.reshape(len(positions), hashes).all(axis=1))
-
-    return test(bloom_positions(key, bits, hashes))
+    distinct = keys.select(column).distinct()
+    segments, hashes = bloom_parameters(distinct.count(), false_positive_rate)
+    words = (distinct.select(bloom_segment(F.col(column), segments).alias("segment"),
+                             F.explode(bloom_positions(F.col(column), hashes)).alias("pos"))
+             .groupBy("segment", F.expr("pos div 64").cast("int").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits")))
+    by_word = words.groupBy("segment").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("held"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(SEGMENT_WORDS - 1)),
+                        lambda i: F.coalesce(F.try_element_at("held", i), F.lit(0).cast("long")))
+    return by_word.select("segment", dense.alias("words")), segments, hashes
+
+
+def might_contain(words: Column, key: Column, hashes: int) -> Column:
+    """Whether all bits of ``key`` are set in its segment's ``words`` (null where no key has that segment)."""
+    held = F.forall(bloom_positions(key, hashes),
+                    lambda p: F.getbit(F.get(words, F.floor(p / 64).cast("int")), p % 64) == 1)
+    return F.coalesce(held, F.lit(False))
 
 
 def failed_serial_filter(df: DataFrame, false_positive_rate: float = 0.005) -> DataFrame:
     """Per distinct serial: Bloom-filter screen for ever-failed drives, and the exact answer."""
-    spark = df.sparkSession
     failed_serials = df.where(F.col("failure") == 1).select("serial_number")
-    words, bits, hashes = build_bloom_filter(failed_serials, "serial_number", false_positive_rate)
+    bloom, segments, hashes = build_bloom_filter(failed_serials, "serial_number", false_positive_rate)
+    serial = F.col("serial_number")
     per_serial = (df.groupBy("serial_number")
-                  .agg(F.coalesce(F.max(F.col("failure") == 1), F.lit(False)).alias("failed")))
-    return per_serial.select("serial_number",
-                             might_contain(spark, words, bits, hashes, F.col("serial_number"))
-                             .alias("may_have_failed"),
-                             "failed")
+                  .agg(F.coalesce(F.max(F.col("failure") == 1), F.lit(False)).alias("failed"))
+                  .withColumn("segment", bloom_segment(serial, segments)))
+    return per_serial.join(bloom, "segment", "left").select(
+        "serial_number", might_contain(F.col("words"), serial, hashes).alias("may_have_failed"), "failed")
 
 
 # Jobs over a folder of tables.

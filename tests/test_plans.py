@@ -30,6 +30,11 @@ def test_aggregates_combine_before_the_shuffle(spark, sf001, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_drive_durations_need_no_sort(spark, sf001):
+    plan = _plan(lifetimes.drive_durations(spark.read.parquet(f"{sf001}/drive_days.parquet")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(reports.daily_summary_job(spark, sf001))
     assert "ReadSchema: struct<date:date,model:string,failure:int>" in plan

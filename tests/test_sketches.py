@@ -70,6 +70,17 @@ def test_heavy_hitters_match_exact_shares(records):
     assert all(shares[m] >= 0.04 and abs(got[m] - shares[m]) <= 0.01 for m in got)
 
 
+def test_bloom_filter_of_several_segments(spark):
+    keys = spark.range(20_000).select(F.when(F.col("id") > 0, F.concat(F.lit("Z"), "id")).alias("serial_number"),
+                                      (F.col("id") % 2 == 0).cast("int").alias("failure"))
+    bloom, segments, _ = S.build_bloom_filter(keys.where("failure = 1"), "serial_number")
+    assert segments > 1 and bloom.count() == segments
+    found = S.failed_serial_filter(keys)
+    assert found.where("failed AND NOT may_have_failed").count() == 0
+    assert found.where("may_have_failed AND NOT failed").count() <= 100
+    assert found.count() == 20_000
+
+
 def test_bloom_filter_has_no_false_negatives(records):
     rows = S.failed_serial_filter(records).collect()
     assert all(r.may_have_failed for r in rows if r.failed)
