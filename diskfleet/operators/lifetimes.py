@@ -153,13 +153,14 @@ def fit_censored_weibull(duration: np.ndarray, event: np.ndarray, weight: np.nda
     For a fixed shape k the best scale has a closed form, leaving the profile
     score ``d/k + sum_events(log t) - d * E_k[log t]`` (with E_k weighting
     each drive by t**k), which decreases in k; the root is found by bisection
-    on log k. Returns (nan, nan) without events.
+    on log k. Returns (nan, nan) where no finite maximum exists: without events,
+    or when all events share one duration that no drive exceeds.
     """
     t = np.asarray(duration, dtype=float)
     e = np.asarray(event, dtype=bool)
     w = np.asarray(weight, dtype=float)
     d = w[e].sum()
-    if d <= 0:
+    if d <= 0 or t[e].min() == t.max():
         return float("nan"), float("nan")
     lt = np.log(t)
     lw = np.log(w)
@@ -176,16 +177,15 @@ def fit_censored_weibull(duration: np.ndarray, event: np.ndarray, weight: np.nda
         return d / k + s_log - d * float((p * lt).sum() / p.sum())
 
     lo, hi = np.log(1e-4), np.log(1e3)
-    if score(np.exp(hi)) > 0:
-        k = float(np.exp(hi))
-    else:
-        for _ in range(200):
-            mid = 0.5 * (lo + hi)
-            if score(np.exp(mid)) > 0:
-                lo = mid
-            else:
-                hi = mid
-        k = float(np.exp(0.5 * (lo + hi)))
+    while score(np.exp(hi)) > 0:
+        hi += 1
+    for _ in range(200):
+        mid = 0.5 * (lo + hi)
+        if score(np.exp(mid)) > 0:
+            lo = mid
+        else:
+            hi = mid
+    k = float(np.exp(0.5 * (lo + hi)))
     log_theta = log_sum_tk(k) - np.log(d)
     return k, float(np.exp(log_theta / k))
 
@@ -240,6 +240,7 @@ def expected_failures_next_period(df: DataFrame, horizon_days: int = 91,
     with probability 1 - S(a + h) / S(a) under its brand's fitted Weibull
     survival S; the expectation is the sum over drives. The fitted
     parameters have one row per brand rule at most, so they are broadcast.
+    A brand whose lifetimes have no fit gets a null expectation.
     """
     durations = drive_durations(df).checkpoint(eager=True)
     fits = weibull_fit_from_durations(durations).select("brand", "shape", "scale")

@@ -78,3 +78,11 @@ def test_lifetime_model_prefers_non_null(spark):
     assert out["A"].model == "X1" and out["A"].days_reported == 2 and out["A"].failed
     assert out["A"].failure_date == d(2019, 1, 3)
     assert out["B"].first_date is None and out["B"].days_reported == 0 and out["B"].failed is False
+
+
+def test_lifetimes_without_a_finite_fit_are_null(spark):
+    rows = [("HGST", 10, True), ("HGST", 10, True), ("HGST", 4, False), ("Other", 10, True), ("Other", 11, False)]
+    fits = {r.brand: r for r in LT.weibull_fit_from_durations(
+        spark.createDataFrame(rows, "brand string, duration int, event boolean")).collect()}
+    assert (fits["HGST"].drives, fits["HGST"].events, fits["HGST"].shape, fits["HGST"].scale) == (3, 2, None, None)
+    assert fits["Other"].shape > 1 and fits["Other"].scale > 10
