@@ -4,11 +4,15 @@ Instead of fixed cutoffs, every measure's usual range is read from quantile
 sketches of the documents with the same language and source. Sketches are
 small and merge, so they build in one distributed aggregation, and small
 groups borrow from the sketch of their whole language.
+
+Junk must not widen its own range. So the spread is read between the median and
+the quartiles, and a source is held near the range of its language.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -23,10 +27,31 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Groups with fewer usable documents are judged by their language, then by all documents.
 MIN_GROUP = 200
-#: How many times the distance from the median to the upper (lower) decile a measure may lie outside the median,
-#: and the least such distance, so that groups of near equal documents don't reject small differences.
+#: How many times the distance from the median to the upper (lower) quartile a measure may lie outside the median.
 REACH = 6.0
-MEASURES = {"symbol_share": 0.005, "duplicate_line_share": 0.08, "repeat_share": 0.05, "word_length": 0.5}
+
+
+class Measure(NamedTuple):
+    """A share of ``part`` in ``whole``, and how its range is set.
+
+    ``least`` is the smallest spread, for groups where most documents are equal.
+    ``chance``, divided by the root of ``whole``, is what short texts may differ by
+    chance. ``beyond`` is how far a source's range may reach outside its language's.
+    """
+
+    part: str
+    whole: str
+    least: float
+    chance: float
+    beyond: float
+
+
+MEASURES = {"symbol_share": Measure("n_symbols", "word_chars", 0.005, 0.0, 0.03),
+            "duplicate_line_share": Measure("n_dup_lines", "n_lines", 0.08, 0.0, 0.2),
+            "repeat_share": Measure("n_repeat_words", "n_words", 0.05, 0.0, 0.1),
+            "word_length": Measure("word_chars", "n_words", 0.5, 0.0, 1.5)}
+#: The one measure of which too little is as odd as too much, and which differs between languages by nature.
+LENGTH = "word_length"
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -62,10 +87,7 @@ def text_counts(texts: pd.Series) -> pd.DataFrame:
 
 
 def _measures(counts: str) -> dict[str, Column]:
-    of = lambda name: F.col(f"{counts}.{name}")
-    share = lambda part, whole: F.try_divide(of(part), of(whole))
-    return {"symbol_share": share("n_symbols", "word_chars"), "duplicate_line_share": share("n_dup_lines", "n_lines"),
-            "repeat_share": share("n_repeat_words", "n_words"), "word_length": share("word_chars", "n_words")}
+    return {name: F.try_divide(F.col(f"{counts}.{m.part}"), F.col(f"{counts}.{m.whole}")) for name, m in MEASURES.items()}
 
 
 def base_failed(counts: str) -> Column:
@@ -74,6 +96,39 @@ def base_failed(counts: str) -> Column:
             | (100 * F.col(f"{counts}.n_repeat_words") > MAX_REPEAT_PERCENT * F.col(f"{counts}.n_words")))
 
 
+def _ranges(sketches: DataFrame, name: str) -> DataFrame:
+    """Replace the sketches by a struct ``name`` of their number of rows and each measure's median and range."""
+    at = lambda measure, rank: F.kll_sketch_get_quantile_double(measure, F.lit(rank))
+    fields = [F.col("rows")]
+    for measure, m in MEASURES.items():
+        middle = at(measure, 0.5)
+        fields += [middle.alias(f"middle_{measure}"),
+                   (middle - REACH * F.greatest(middle - at(measure, 0.25), F.lit(m.least))).alias(f"low_{measure}"),
+                   (middle + REACH * F.greatest(at(measure, 0.75) - middle, F.lit(m.least))).alias(f"high_{measure}")]
+    keys = [key for key in ("lang", "source") if key in sketches.columns]
+    return sketches.where("rows > 0").select(*keys, F.struct(*fields).alias(name))
+
+
+def _held(own: str, wider: str, measures: list[str]) -> Column:
+    """The ranges of ``own``, held near those of the ``wider`` group.
+
+    A small group takes the wider group's ranges. So does one whose median lies
+    far outside them, for there most documents are odd.
+    """
+    fields = []
+    for name, m in MEASURES.items():
+        low, high, middle = (F.col(f"{own}.{end}_{name}") for end in ("low", "high", "middle"))
+        if name in measures:
+            least, most = F.col(f"{wider}.low_{name}") - m.beyond, F.col(f"{wider}.high_{name}") + m.beyond
+            sound = middle.between(least, most)
+            low = F.when(sound, F.greatest(low, least)).otherwise(F.col(f"{wider}.low_{name}"))
+            high = F.when(sound, F.least(high, most)).otherwise(F.col(f"{wider}.high_{name}"))
+        fields += [low.alias(f"low_{name}"), high.alias(f"high_{name}")]
+    ends = [f"{end}_{name}" for name in MEASURES for end in ("low", "high")]
+    return F.when(F.col(f"{own}.rows") >= MIN_GROUP, F.struct(*fields)).otherwise(
+        F.struct(*(F.col(f"{wider}.{end}").alias(end) for end in ends)))
+
+
 def learn_thresholds(counted: DataFrame) -> DataFrame:
     """The allowed range of every measure for each ``lang`` and ``source``.
 
@@ -88,36 +143,31 @@ def learn_thresholds(counted: DataFrame) -> DataFrame:
     pairs = stored(pairs, "quality-sketches")
     merged = lambda *keys: pairs.groupBy(*keys).agg(F.sum("rows").alias("rows"), *(
         F.kll_merge_agg_double(name).alias(name) for name in MEASURES))
-    widest = merged().select(F.struct("rows", *MEASURES).alias("everywhere"))
-    languages = merged("lang").select(F.col("lang").alias("language"), F.struct("rows", *MEASURES).alias("in_language"))
+    languages = _ranges(merged("lang"), "in_language").withColumnRenamed("lang", "language")
+    own = _ranges(pairs, "own").withColumnsRenamed({"lang": "own_lang", "source": "own_source"})
     known = (counted.select("lang", "source").distinct()
-             .join(pairs.select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"),
-                                F.struct("rows", *MEASURES).alias("own")),
-                   F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")
+             .join(own, F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")
              .join(languages, F.col("lang").eqNullSafe(F.col("language")), "left")
-             .join(F.broadcast(widest), F.lit(True), "left"))
-    chosen = known.select("lang", "source", F.when(F.col("own.rows") >= MIN_GROUP, F.col("own"))
-                          .when(F.col("in_language.rows") >= MIN_GROUP, F.col("in_language"))
-                          .otherwise(F.col("everywhere")).alias("sketch"))
-    at = lambda name, rank: F.kll_sketch_get_quantile_double(f"sketch.{name}", F.lit(rank))
-    limits = []
-    for name, least in MEASURES.items():
-        middle = at(name, 0.5)
-        limits += [(middle - REACH * F.greatest(middle - at(name, 0.1), F.lit(least))).alias(f"low_{name}"),
-                   (middle + REACH * F.greatest(at(name, 0.9) - middle, F.lit(least))).alias(f"high_{name}")]
-    return stored(chosen.select("lang", "source", *limits), "quality-thresholds")
+             .join(F.broadcast(_ranges(merged(), "everywhere")), F.lit(True), "left"))
+    shares = [name for name in MEASURES if name != LENGTH]
+    wide = known.withColumn("wide", _held("in_language", "everywhere", shares))
+    return stored(wide.select("lang", "source", _held("own", "wide", list(MEASURES)).alias("range"))
+                  .select("lang", "source", "range.*"), "quality-thresholds")
 
 
 def judge(counted: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to ``counted`` (with ``lang``, ``source``, ``counts``).
 
     Measures without a value, or thresholds without documents behind them,
-    reject nothing.
+    reject nothing. Fewer symbols or repeats than usual are no fault.
     """
     limits = thresholds.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     inside = F.lit(True)
     for name, value in _measures("counts").items():
-        inside &= F.coalesce(value.between(F.col(f"low_{name}"), F.col(f"high_{name}")), F.lit(True))
+        chance = F.try_divide(F.lit(MEASURES[name].chance), F.sqrt(F.col(f"counts.{MEASURES[name].whole}")))
+        inside &= F.coalesce(value <= F.col(f"high_{name}") + chance, F.lit(True))
+        if name == LENGTH:
+            inside &= F.coalesce(value >= F.col(f"low_{name}") - chance, F.lit(True))
     return (counted.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
             .withColumn("base_failed", base_failed("counts"))
             .withColumn("kept", ~F.col("base_failed") & inside)

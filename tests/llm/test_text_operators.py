@@ -105,6 +105,23 @@ def test_quality_counts_and_verdicts(docs, rows):
     assert all(not r.kept for r in found if r.base_failed) and all(r.kept for r in found if r.doc_id is not None and r.doc_id < 40)
 
 
+def judged(spark, made):
+    """Share of kept documents by source and kind; ``made`` has source, kind, number and share of symbols of documents of 2000 letters."""
+    rows = [("aa", source, kind, (400, 2000, round(2000 * share) + i % 3, 40, 0, 0))
+            for source, kind, n, share in made for i in range(n)]
+    counted = spark.createDataFrame(rows, "lang string, source string, kind string, counts struct<" + ",".join(
+        f"{name}:bigint" for name in quality._COUNTS) + ">")
+    found = quality.judge(counted, quality.learn_thresholds(counted)).groupBy("source", "kind").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    return {(r.source, r.kind): r.kept for r in found.collect()}
+
+
+def test_junk_does_not_widen_its_own_range(spark):
+    clean = [(f"s{i}", "good", 400, 0.001) for i in range(6)]
+    for junk in (60, 120, 240):  # of 300 documents
+        kept = judged(spark, [*clean, ("dirty", "good", 300 - junk, 0.001), ("dirty", "junk", junk, 0.35)])
+        assert kept.pop(("dirty", "junk")) == 0 and set(kept.values()) == {1}, junk
+
+
 def test_archives_return_every_page(spark):
     pages = [(3, "http://a/ü\r\nX: 1", "same"), (1, "http://b", "same"), (2, None, None), (4, "http://c", ""), (5, "http://d", "é" * 90_000), (None, "u", "same")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
