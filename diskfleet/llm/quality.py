@@ -46,10 +46,10 @@ class Measure(NamedTuple):
     beyond: float
 
 
-MEASURES = {"symbol_share": Measure("n_symbols", "word_chars", 0.005, 0.0, 0.03),
-            "duplicate_line_share": Measure("n_dup_lines", "n_lines", 0.08, 0.0, 0.2),
-            "repeat_share": Measure("n_repeat_words", "n_words", 0.05, 0.0, 0.1),
-            "word_length": Measure("word_chars", "n_words", 0.5, 0.0, 1.5)}
+MEASURES = {"symbol_share": Measure("n_symbols", "word_chars", 0.0005, 0.3, 0.03),
+            "duplicate_line_share": Measure("n_dup_lines", "n_lines", 0.002, 1.0, 0.2),
+            "repeat_share": Measure("n_repeat_words", "n_words", 0.002, 3.0, 0.1),
+            "word_length": Measure("word_chars", "n_words", 0.02, 10.0, 1.5)}
 #: The one measure of which too little is as odd as too much, and which differs between languages by nature.
 LENGTH = "word_length"
 

@@ -122,6 +122,11 @@ def test_junk_does_not_widen_its_own_range(spark):
         assert kept.pop(("dirty", "junk")) == 0 and set(kept.values()) == {1}, junk
 
 
+def test_ranges_follow_each_source(spark):
+    kept = judged(spark, [("plain", "few", 400, 0.0), ("plain", "some", 20, 0.022), ("code", "some", 400, 0.022)])
+    assert kept == {("plain", "few"): 1, ("plain", "some"): 0, ("code", "some"): 1}
+
+
 def test_archives_return_every_page(spark):
     pages = [(3, "http://a/ü\r\nX: 1", "same"), (1, "http://b", "same"), (2, None, None), (4, "http://c", ""), (5, "http://d", "é" * 90_000), (None, "u", "same")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
