@@ -187,12 +187,24 @@ def language(text: str, net: Network) -> Column:
     return of(text)
 
 
+@F.pandas_udf(T.BooleanType())
+def has_letters(texts: pd.Series) -> pd.Series:
+    """Whether a text has a letter of any script; a null text has none."""
+    return pd.Series([isinstance(text, str) and _LETTER.search(text) is not None for text in texts], dtype=bool)
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, columns unchanged.
 
-    Texts without letters and those that fit no learned language well are dropped.
+    Languages are learned from the rows that have a ``lang``. Texts without
+    letters and those that fit no learned language well are dropped. If no row
+    with a text has a ``lang``, there is nothing to recognise, and every text with
+    letters stays.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), language("text", learn(docs)).alias("found"))
+    net = learn(docs)
+    if not net.languages:
+        return docs.where(has_letters("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), language("text", net).alias("found"))
     return rows.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= MIN_SCORE)).select("row.*")
 
 

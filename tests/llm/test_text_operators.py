@@ -166,6 +166,12 @@ def test_languages_are_told_apart(docs):
     assert {r.lang_pred for r in found if r.doc_id in (302, 303, 304, 307)} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_stay(docs, rows):
+    kept = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.columns == docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i, t, *_ in rows if re.search(r"[^\W\d_]", t or ""))
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     sets = [(i, shingles(t)) for i, t, *_ in rows]
     root = list(range(len(sets)))
