@@ -228,6 +228,29 @@ def test_scores_have_the_exact_base_and_proper_probabilities(docs, rows):
     assert np.allclose((10 ** scoring.train(np.eye(scoring.CLASSES))).sum(axis=1), 1)
 
 
+def test_words_of_one_ending_have_their_own_neighbours(spark):
+    # Made-up words: 300 common ones, and 40 rarer ones that end alike but are followed by "left" or "right" in turn.
+    texts = [" ".join(f"f{i}" for i in range(300))] * 60 + [f"k{i}qq {('left', 'right')[i % 2]}" for i in range(40)] * 30
+    # As in real text, the two also differ after common words.
+    texts += [f"f{i} {('left', 'right')[i % 2]}" for i in range(100)] * 20
+    asked = [f"k{i}qq {side}" for i in range(4) for side in ("left", "right")]
+    docs = spark.createDataFrame([(-1, t) for t in texts] + list(enumerate(asked)), "doc_id long, text string")
+    found = {asked[r.doc_id]: r.score for r in scoring.score_documents(docs, F.col("doc_id") < 0).collect() if r.doc_id >= 0}
+    for i in range(4):
+        right, wrong = ("left", "right")[i % 2], ("right", "left")[i % 2]
+        assert found[f"k{i}qq {right}"] > found[f"k{i}qq {wrong}"] + 0.5, i
+
+
+def test_word_probabilities_add_up(docs):
+    counted = scoring.count_words(docs)
+    known = scoring.gather_counts(counted, docs.count())
+    model, rows = scoring.learn_model(docs, known), np.arange(len(known.masses))
+    for before in (0, known.own // 2, known.own + 3, len(rows) - 1):
+        same = np.full(len(rows), before)
+        scores = model.log10(same, known.row_classes[same], rows, known.row_classes)
+        assert (10 ** scores.astype(float)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_empty_tables(empty):
     assert sharding.shard_documents(empty).count() == 0
     assert quality.keep_good(empty).count() == 0 and quality.quality_report(empty).count() == 0
