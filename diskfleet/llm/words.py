@@ -1,8 +1,9 @@
 """Words and word shingles of many texts at once, as 64-bit hashes in numpy arrays.
 
 A word is a run of bytes other than space and the control characters tab to
-carriage return. Texts are hashed together in slices of about a megabyte, so
-memory stays bounded however many texts a task holds.
+carriage return. Texts are hashed together in slices of about a quarter of a
+megabyte, and longer texts in pieces of that size, so memory stays bounded however
+many texts a task holds and however long they are.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -51,23 +52,76 @@ class Words(NamedTuple):
     last_bytes: np.ndarray
 
 
+class _Piece(NamedTuple):
+    """Some consecutive words: where each starts and ends among all bytes, and what its hash is made of."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    sums: np.ndarray
+    inverse: np.ndarray
+
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """Hashes of the words, or of their first ``longest`` bytes."""
+        ends = self.ends if longest is None else np.minimum(self.ends, self.starts + longest)
+        return _mix((self.sums[ends - 1] - self.sums[self.starts - 1]) * self.inverse)
+
+
+def _pieces(data: np.ndarray) -> Iterator[tuple[int, _Piece]]:
+    """Words of bytes that begin and end with a space, in pieces cut at spaces, each with its place."""
+    at = 0
+    while at < len(data) - 1:
+        end = min(at + SLICE_BYTES, len(data) - 1)
+        while not _IS_SPACE[data[end]]:  # look back for a space, then ahead
+            spaces = np.flatnonzero(_IS_SPACE[data[at + 1:end]])
+            if len(spaces):
+                end = at + 1 + int(spaces[-1])
+            else:
+                end = min(end + SLICE_BYTES, len(data) - 1)
+        own = data[at:end + 1]
+        inside = ~_IS_SPACE[own]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        sums = _BYTES[own]
+        sums *= _power_table(1, len(own))[:len(own)]
+        np.cumsum(sums, out=sums)
+        yield at, _Piece(starts, ends, sums, _power_table(-1, len(own))[starts])
+        at = end
+
+
+def _joined(texts: Sequence[bytes], lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes with spaces around every text, and where each text begins."""
+    joined = b" " + b" ".join(texts) + b" "
+    begins = 1 + np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)])
+    return np.frombuffer(joined.lower() if lower else joined, np.uint8), begins
+
+
 def hash_words(texts: Sequence[bytes], lower: bool = True) -> Words:
     """Hash the words of some texts, by default with A-Z lower-cased.
 
     ``last_bytes`` holds each word's last two bytes, lower-cased alike.
     """
-    joined = b" " + b" ".join(texts) + b" "
-    data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
-    inside = ~_IS_SPACE[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    sums = _BYTES[data]
-    sums *= _power_table(1, len(data))[:len(data)]
-    np.cumsum(sums, out=sums)
-    hashes = (sums[ends - 1] - sums[starts - 1]) * _power_table(-1, len(data))[starts]
-    begins = 1 + np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)])
+    data, begins = _joined(texts, lower)
+    starts, ends, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for at, piece in _pieces(data):
+        starts.append(piece.starts + at)
+        ends.append(piece.ends + at)
+        hashes.append(piece.hashes())
+    starts, ends = np.concatenate(starts), np.concatenate(ends)
     last = data[ends - 1] + np.where(ends - starts > 1, data[ends - 2], 0) * np.int64(256)
-    return Words(_mix(hashes), np.searchsorted(starts, begins), last)
+    return Words(np.concatenate(hashes), np.searchsorted(starts, begins), last)
+
+
+def hash_beginnings(texts: Sequence[bytes], lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (length, word) of the first bytes of every word, A-Z lower-cased, and where each text's words begin.
+
+    A word that is no longer than a length counts whole.
+    """
+    data, begins = _joined(texts, True)
+    starts, hashes = [np.zeros(0, np.int64)], [np.zeros((len(lengths), 0), np.uint64)]
+    for at, piece in _pieces(data):
+        starts.append(piece.starts + at)
+        hashes.append(np.stack([piece.hashes(length) for length in lengths]))
+    return np.concatenate(hashes, axis=1), np.searchsorted(np.concatenate(starts), begins)
 
 
 def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
