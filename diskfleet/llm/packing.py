@@ -12,7 +12,6 @@ that are powers of two, which need none.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -23,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -35,9 +35,12 @@ CURVE_BITS = 10
 #: Curve keys drawn, per task, to find ranges of about equal size.
 SAMPLED_KEYS = 100
 #: Encoded words that a task remembers.
-MAX_WORDS = 300_000
+MAX_WORDS = 100_000
+#: The fast encoder's split pattern can't take so much white space in a row.
+LONG_SPACE = 100_000
 #: How a byte-level vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"\s{%d}" % LONG_SPACE)
 _SPACED = re.compile(r"\s \S|\S \s|\s\s\s|^\s|\s$")
 
 
@@ -106,9 +109,12 @@ class ByteEncoder:
         self.coder = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.words: dict[str, bytes] = {}
+        self.path = path
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. A space between two characters that aren't spaces always begins a token, so words encode alone."""
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids, "<u4")
         if self.special.search(text) or _SPACED.search(text):
             return np.array(self.coder.encode(text, allowed_special="all"), "<u4")
         encode, known = self.coder.encode_ordinary, self.words
@@ -124,11 +130,6 @@ class ByteEncoder:
         return np.frombuffer(b"".join(out), np.uint32)
 
 
-@functools.cache
-def _encoder(path: str) -> ByteEncoder:
-    return ByteEncoder(path)
-
-
 class Packer:
     """Fills sequences of one task with documents in the order they come."""
 
@@ -199,7 +200,7 @@ def pack(docs: DataFrame, tokenizer_file: str, tasks: int | None = None) -> Data
     bounds = F.array(*map(F.lit, _ranges(docs, key, tasks))).cast("array<bigint>")
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer = _encoder(tokenizer_file), Packer(TaskContext.get().partitionId() << 40)
+        encoder, packer = ByteEncoder(tokenizer_file), Packer(TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(text) if isinstance(text, str) and text else np.zeros(0, "<u4")

@@ -20,9 +20,9 @@ over the chunks gives the count of the whole text.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -205,17 +205,13 @@ def count_tokens(machine: Transducer, text: str, chunk: int = CHUNK_CHARS) -> in
     return total
 
 
-@functools.cache
-def _machine(model_file: str) -> Transducer:
-    return Transducer(Vocabulary(model_file))
-
-
 def token_count(text: str | Column, model_file: str) -> Column:
     """Tokens of a text column by the model in ``model_file`` (readable on every executor); a null text has none."""
     @F.pandas_udf(T.LongType())
-    def count(texts: pd.Series) -> pd.Series:
-        machine = _machine(model_file)
-        return pd.Series([count_tokens(machine, t) if isinstance(t, str) else 0 for t in texts], dtype="int64")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        machine = Transducer(Vocabulary(model_file))
+        for texts in batches:
+            yield pd.Series([count_tokens(machine, t) if isinstance(t, str) else 0 for t in texts], dtype="int64")
 
     return count(text)
 
