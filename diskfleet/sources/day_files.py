@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diskfleet.functions.paths import is_day_file
-from diskfleet.schemas import DAY_FILE_COLUMNS, REQUIRED_DAY_FILE_COLUMNS
+from diskfleet.schemas import DAY_FILE_COLUMNS, REPORT_INPUT_COLUMNS, REQUIRED_DAY_FILE_COLUMNS
 from diskfleet.session import work_dir
 from diskfleet.sources.lake import lake_headers, read_lake_lines
 from diskfleet.sources.tables import read_table
@@ -49,14 +49,17 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
-def split_csv_line(line: Column) -> Column:
+def split_csv_line(line: Column, fields: Column | int = 0) -> Column:
     """Fields of one CSV line, quotes removed, white space kept.
 
     Lines without a quote, nearly all, are split at their commas alone. Either
-    way the cost grows with the line's length, not with its square.
+    way the cost grows with the line's length, not with its square. Where only
+    the first ``fields`` fields are needed, the rest of such a line stays unread
+    (and comes as one more field).
     """
     quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_QUOTED_FIELD), F.lit(1)), _unquote)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+    limit = F.when(fields > 0, fields + 1).otherwise(-1) if isinstance(fields, Column) else fields + 1 if fields else -1
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", limit))
 
 
 def parse_value(raw: Column, dtype: T.DataType) -> Column:
@@ -70,11 +73,12 @@ def parse_value(raw: Column, dtype: T.DataType) -> Column:
 
 
 def _clean(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.regexp_replace(line, "\r$", "")).otherwise(line)
 
 
 def _header_text(raw: Column) -> Column:
-    return F.regexp_replace(_clean(raw), "^\ufeff", "")
+    text = _clean(raw)
+    return F.when(text.startswith("\ufeff"), F.substring(text, 2, 1 << 30)).otherwise(text)
 
 
 def day_file_headers(lines: DataFrame) -> DataFrame:
@@ -89,6 +93,17 @@ def _missing(fields: Column, required: Sequence[str]) -> Column:
                     lambda c: ~F.array_contains(fields, c))
 
 
+def _binding(fields: Column, required: Sequence[str], columns: Sequence[str]) -> Column:
+    """What a header's fields say about its lines, worked out once per header.
+
+    ``accepted`` tells whether every ``required`` column is there, ``places`` has
+    each column's place (0 if absent), and ``reach`` is the last of them.
+    """
+    places = [F.array_position(fields, name).cast("int").alias(name) for name in columns]
+    reach = F.greatest(*places, F.lit(0)) if places else F.lit(0)
+    return F.struct((F.size(_missing(fields, required)) == 0).alias("accepted"), F.struct(*places).alias("places"), reach.alias("reach"))
+
+
 def bound_fields(lines: DataFrame, required: Sequence[str] = REQUIRED_DAY_FILE_COLUMNS,
                  columns: Sequence[str] = tuple(n for n, _ in DAY_FILE_COLUMNS),
                  keep: Sequence[str] = ()) -> DataFrame:
@@ -103,56 +118,61 @@ def bound_fields(lines: DataFrame, required: Sequence[str] = REQUIRED_DAY_FILE_C
         # Lines read from files carry their file's header: no join needed.
         # The header line itself (with or without its byte-order mark) is
         # recognized by its text, since line numbers may be unknown.
+        binding = F.col("binding") if "binding" in lines.columns else _binding(
+            split_csv_line(_header_text(F.col("header"))), required, columns)
         joined = (lines.where(is_day_file("path") & F.coalesce(F.col("line_no") > 1, F.lit(True)))
-                  .select(*keep, "path", "line_no",
-                          F.regexp_replace(_clean(F.col("line")), "^\ufeff", "").alias("text"),
-                          _header_text(F.col("header")).alias("header"),
-                          F.col("fields") if "fields" in lines.columns
-                          else split_csv_line(_header_text(F.col("header"))).alias("fields"))
-                  .where(F.size(_missing(F.col("fields"), required)) == 0))
+                  .select(*keep, "path", "line_no", _header_text(F.col("line")).alias("text"),
+                          _header_text(F.col("header")).alias("header"), binding.alias("binding")))
     else:
-        heads = day_file_headers(lines).where(F.size(_missing(F.col("fields"), required)) == 0)
+        heads = day_file_headers(lines).select("path", "header", _binding(F.col("fields"), required, columns).alias("binding"))
         body = (lines.where(F.col("line_no") > 1)
                 .select(*keep, "path", "line_no", _clean(F.col("line")).alias("text")))
-        joined = body.join(heads, "path")
-    joined = joined.where((F.col("text") != "") & (F.col("text") != F.col("header")))
-    # Split each line once; the per-column lookups below then read the array.
-    split = joined.select(*keep, "path", "line_no", "fields",
-                          split_csv_line(F.col("text")).alias("values"))
+        joined = body.join(heads.where("binding.accepted"), "path")
+    joined = joined.where(F.col("binding.accepted") & (F.col("text") != "") & (F.col("text") != F.col("header")))
+    # Split each line once, as far as needed; the per-column lookups below then read the array.
+    split = joined.select(*keep, "path", "line_no", "binding.places",
+                          split_csv_line(F.col("text"), F.col("binding.reach")).alias("values"))
     raw = []
     for name in columns:
-        pos = F.array_position(F.col("fields"), name).cast("int")
-        raw.append(F.when(pos > 0, F.try_element_at(F.col("values"), pos)).alias(name))
+        place = F.col(f"places.{name}")
+        raw.append(F.when(place > 0, F.try_element_at(F.col("values"), place)).alias(name))
     return split.select(*keep, "path", F.col("line_no").cast("int").alias("line_no"), *raw)
 
 
-def parse_day_files(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed drive records, one per data line of every accepted day file."""
-    raw = bound_fields(lines, keep=keep)
-    typed = [parse_value(F.col(n), t).cast(t).alias(n) for n, t in DAY_FILE_COLUMNS]
+def parse_day_files(lines: DataFrame, keep: Sequence[str] = (),
+                    columns: Sequence[str] = tuple(n for n, _ in DAY_FILE_COLUMNS)) -> DataFrame:
+    """Typed drive records (their ``columns``), one per data line of every accepted day file."""
+    raw = bound_fields(lines, columns=columns, keep=keep)
+    typed = [parse_value(F.col(n), t).cast(t).alias(n) for n, t in DAY_FILE_COLUMNS if n in columns]
     return raw.select(*keep, "path", "line_no", *typed)
 
 
-def read_lake_records(spark: SparkSession, lake_root: str, glob: str | None = None) -> DataFrame:
+def read_lake_records(spark: SparkSession, lake_root: str, glob: str | None = None,
+                      columns: Sequence[str] = tuple(n for n, _ in DAY_FILE_COLUMNS),
+                      only: DataFrame | None = None) -> DataFrame:
     """Typed drive records of every day file under ``lake_root`` (optionally by name glob).
 
+    Lines are read no further than the last of ``columns``, so naming few makes wide
+    files fast. ``only`` is a table of keys; other files aren't opened.
+
     Files whose header lacks a required column are quarantined: each is named,
     with the columns it lacks, in a table whose path is logged as a warning.
     """
-    headers = lake_headers(spark, lake_root, glob)
-    headers = headers.withColumn("fields", split_csv_line(_header_text(F.col("header")))).checkpoint(eager=True)
-    missing = _missing(F.col("fields"), REQUIRED_DAY_FILE_COLUMNS)
-    rejected = headers.where(F.size(missing) > 0)
+    fields = split_csv_line(_header_text(F.col("header")))
+    headers = (lake_headers(spark, lake_root, glob, only)
+               .withColumn("binding", _binding(fields, REQUIRED_DAY_FILE_COLUMNS, columns)).checkpoint(eager=True))
+    missing = _missing(fields, REQUIRED_DAY_FILE_COLUMNS)
+    rejected = headers.where("NOT binding.accepted")
     if not rejected.isEmpty():
         path = work_dir(spark, "rejected-day-files")
         rejected.select(F.col("key").alias("path"), missing.alias("missing")).write.parquet(path)
         log.warning("day files without a required column were left out; they are listed in %s", path)
-    return parse_day_files(read_lake_lines(spark, lake_root, glob, headers))
+    return parse_day_files(read_lake_lines(spark, lake_root, glob, headers, chosen=only is not None), columns=columns)
 
 
 def read_drive_stats(spark: SparkSession, lake_root: str, glob: str | None = None) -> DataFrame:
     """The three report columns (date, model, failure) of the lake's day files."""
-    return read_lake_records(spark, lake_root, glob).select("date", "model", "failure")
+    return read_lake_records(spark, lake_root, glob, REPORT_INPUT_COLUMNS).select(*REPORT_INPUT_COLUMNS)
 
 
 def quarantine_day_files(lines: DataFrame) -> DataFrame:

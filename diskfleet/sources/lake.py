@@ -2,9 +2,9 @@
 
 Listing uses Spark's ``binaryFile`` source with the ``content`` column pruned,
 so only paths and lengths are read and Spark's parallel listing handles large
-folder trees. Reading streams each file inside a ``mapInPandas`` task and
-emits numbered lines together with the file's own header; the typed parse is
-then the same Spark SQL as for any other delivery of raw lines.
+folder trees. Lines are read by Spark's text source and joined to their file's
+header; the typed parse is then the same Spark SQL as for any other delivery of
+raw lines.
 """
 
 from __future__ import annotations
@@ -199,15 +199,18 @@ def file_headers(files: DataFrame) -> DataFrame:
     return files.select("path").mapInPandas(_first_lines, HEADER_SCHEMA)
 
 
-def lake_headers(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """(file_uri, key, header) of the lake's day files."""
-    files = lake_day_files(spark, root, glob).checkpoint(eager=True)
+def lake_headers(spark: SparkSession, root: str, glob: str | None = None, only: DataFrame | None = None) -> DataFrame:
+    """(file_uri, key, header) of the lake's day files, or of those whose ``key`` is in the table ``only``."""
+    files = lake_day_files(spark, root, glob)
+    if only is not None:
+        files = files.join(only.select("key").distinct(), "key", "left_semi")
+    files = files.checkpoint(eager=True)
     return (file_headers(files).join(files.select("path", "key", "file_uri"), "path")
             .select("file_uri", "key", "header"))
 
 
 def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None,
-                    headers: DataFrame | None = None) -> DataFrame:
+                    headers: DataFrame | None = None, chosen: bool = False) -> DataFrame:
     """Lines of the lake's day files with each file's header, read by Spark's text source.
 
     The text source splits large files across tasks and stays in the JVM;
@@ -218,7 +221,8 @@ def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None,
     ``MAX_HEADER_BROADCAST_BYTES``; otherwise the join shuffles and adaptive
     execution splits skewed files. The output has ``path`` (relative key),
     ``line`` and ``header``; line numbers are not tracked, and the header
-    line itself is recognized by its text.
+    line itself is recognized by its text. With ``chosen``, only the files that
+    ``headers`` lists are opened.
     """
     if headers is None:
         headers = lake_headers(spark, root, glob).checkpoint(eager=True)
@@ -230,7 +234,10 @@ def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None,
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    text = reader.text(root).select(F.col("_metadata.file_path").alias("file_uri"),
+    lines = reader.text(root)
+    if chosen:  # Spark leaves out files by their metadata before it opens any
+        lines = lines.where(F.col("_metadata.file_path").isin([row.file_uri for row in headers.select("file_uri").collect()]))
+    text = lines.select(F.col("_metadata.file_path").alias("file_uri"),
                                     F.col("value").alias("line"))
     return (text.join(headers, "file_uri")
             .select(F.col("key").alias("path"), F.lit(None).cast("int").alias("line_no"), "line",
