@@ -10,10 +10,13 @@ link and never lists all pairs of a group:
    smallest hashes, so only those are shuffled.
 3. The remaining sets are partitioned into groups by their commonest shingle.
    The token-group matrix holds each group's union of shingles. A set opens
-   another group only if the union covers three quarters of the set.
-4. Opened groups are compared in square blocks by matrix products. Each block
-   returns a spanning forest of its links, and the forests are joined into
-   components.
+   another group only if the union can cover three quarters of the set.
+4. Groups are compared in square blocks by matrix products. Each block returns a
+   spanning forest of its links, and the forests are joined into components.
+   Groups are first compared within, then each component opens a group through
+   one of its sets. All other sets open only groups that aren't wholly in their
+   component yet, so that many near copies don't open each other's groups one by
+   one.
 
 Sets are named by a 64-bit digest and shingles by 64-bit hashes. Documents
 without words have an empty set and link with nothing. Repeated rows and
@@ -96,22 +99,43 @@ def _grouped(sets: DataFrame) -> DataFrame:
                     F.element_at("ranked.shingle", -1).alias("group")))
 
 
-def _visits(sets: DataFrame) -> DataFrame:
-    """Pairs of a set and another group whose union covers enough of the set.
+def _matrix(sets: DataFrame) -> DataFrame:
+    """The token-group matrix: every group with the union of its sets' shingles."""
+    return sets.select(F.col("group").alias("other"), F.explode("shingles").alias("shingle")).distinct()
+
+
+def _hits(sets: DataFrame) -> DataFrame:
+    """Pairs of a set and another group that share one of the shingles of which the set can't lack all.
 
     Two sets that link each pass the bound for the other's group, so a set
     visits only groups with a smaller id than its own.
     """
-    matrix = sets.select(F.col("group").alias("other"), F.explode("shingles").alias("shingle")).distinct()
-    own = sets.select("set_id", "size", "group", "shingles")
     rare = F.slice("shingles", 1, (F.size("shingles") - _needed(F.col("size")) + 1).cast("int"))
-    hits = (own.select("set_id", "group", F.explode(rare).alias("shingle")).join(matrix, "shingle")
+    return (sets.select("set_id", "group", F.explode(rare).alias("shingle")).join(_matrix(sets), "shingle")
             .where("other < group").select("set_id", "other").distinct())
-    return (hits.join(own.select("set_id", "size", F.explode("shingles").alias("shingle")), "set_id")
-            .join(matrix, ["other", "shingle"])
-            .groupBy("set_id", "other", "size").agg(F.count("*").alias("overlap"))
-            .where(F.col("overlap") >= _needed(F.col("size")))
-            .select("set_id", F.col("other").alias("group")))
+
+
+def _open_hits(hits: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The hits (with the set's ``root``) whose set and visited group aren't all in one component."""
+    members = (sets.select("set_id", "group").join(roots.withColumnRenamed("id", "set_id"), "set_id", "left")
+               .withColumn("root", F.coalesce("root", "set_id")))
+    groups = members.groupBy(F.col("group").alias("other")).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return (hits.join(members.select("set_id", "root"), "set_id").join(groups, "other")
+            .where("root <> low OR root <> high").select("set_id", "other", "root"))
+
+
+def _visits(hits: DataFrame, sets: DataFrame) -> DataFrame:
+    """The hits where the group's union can cover enough of the set.
+
+    A third of the shingles bounds the overlap: no more of them may be missing
+    from the union than the set can lack altogether.
+    """
+    looked = F.filter("shingles", lambda x: F.pmod(x, F.lit(3)) == 0)
+    sides = sets.select("set_id", (F.col("size") - _needed(F.col("size"))).alias("spare"), F.explode_outer(looked).alias("shingle"))
+    union = _matrix(sets).where(F.pmod("shingle", F.lit(3)) == 0).withColumn("held", F.lit(1))
+    return (hits.select("set_id", "other").join(sides, "set_id").join(union, ["other", "shingle"], "left")
+            .groupBy("set_id", "other", "spare").agg(F.count_if(F.col("shingle").isNotNull() & F.col("held").isNull()).alias("missing"))
+            .where("missing <= spare").select("set_id", F.col("other").alias("group")))
 
 
 def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
@@ -146,9 +170,8 @@ def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[joined], "b": ids[root[joined]]})
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect every two sets that a chain of links connects."""
-    placed = sets.select("set_id", "group").union(_visits(sets)).select("set_id", "group")
+def _compared(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links (a, b) among the sets that are ``placed`` (``set_id``, ``group``) in the same group."""
     sides = placed.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("sides")).where(
         F.count("*") > 1)
     side = F.pmod(F.xxhash64("set_id"), F.col("sides"))
@@ -160,6 +183,23 @@ def _links(sets: DataFrame) -> DataFrame:
                 lambda rows: _block_links(rows), "a long, b long"))
 
 
+def _links(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect every two sets that a chain of links connects."""
+    own = sets.select("set_id", "group")
+    links = stored(_compared(sets, own), "group-links")
+    hits = stored(_hits(sets), "group-hits")
+    for one_each in (True, False):
+        still_open = _open_hits(hits, sets, components(links))
+        if one_each:
+            still_open = stored(still_open.groupBy("root", "other").agg(F.min("set_id").alias("set_id")), "first-visitors")
+            hits = hits.join(still_open, ["set_id", "other"], "left_anti")
+        visits = stored(_visits(still_open, sets), "visits")
+        if not visits.isEmpty():
+            visited = own.join(visits.select("group").distinct(), "group", "left_semi").select("set_id", "group")
+            links = links.union(stored(_compared(sets, visited.union(visits)), "visit-links"))
+    return links
+
+
 def _same(a: DataFrame, b: DataFrame) -> bool:
     """Whether two link tables hold the same rows, by count and sum of row hashes."""
     def total(links: DataFrame) -> tuple:
