@@ -6,6 +6,10 @@ them, and fill sequences with the tokens of one document after the other, so
 that neighbours in a sequence use similar words. Documents are cut wherever a
 sequence is full.
 
+Copies of a document lie side by side on the curve. They wait until a number of
+sequences has been filled since the last one, so that no sequence repeats a
+document.
+
 Only the last sequences of a task could need padding. They are cut to lengths
 that are powers of two, which need none.
 """
@@ -17,6 +21,7 @@ import os
 import re
 import zlib
 from array import array
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +36,8 @@ from diskfleet.sources.tables import read_table
 
 SEQUENCE = 2048
 END = 1
+#: Sequences between two copies of a document, and tokens of copies that a task lets wait for them.
+COPY_GAP, MAX_WAITING = 16, 1 << 20
 CURVE_BITS = 10
 #: Curve keys drawn, per task, to find ranges of about equal size.
 SAMPLED_KEYS = 100
@@ -137,6 +144,9 @@ class Packer:
         self.sequence, self.length, self.filled = first_sequence, length, 0
         self.open: list[tuple[int | None, int, np.ndarray, int]] = []
         self.pieces: list[tuple] = []
+        self.placed: dict[int, int] = {}
+        self.waiting: deque[tuple[int | None, np.ndarray]] = deque()
+        self.waiting_tokens = 0
 
     def _close(self, length: int) -> None:
         """Write out the first ``length`` tokens that are held, as one sequence."""
@@ -151,6 +161,22 @@ class Packer:
         self.open, self.filled, self.sequence = held, self.filled - length, self.sequence + 1
 
     def add(self, doc: int | None, ids: np.ndarray) -> None:
+        """Place a document, or let it wait if a copy of it (by id) was placed a short while ago."""
+        if self._is_free(doc):
+            self._place(doc, ids)
+        else:
+            self.waiting.append((doc, ids))
+            self.waiting_tokens += len(ids)
+        # With more copies than sequences to keep them apart, the first ones wait no longer.
+        while self.waiting and (self.waiting_tokens > MAX_WAITING or self._is_free(self.waiting[0][0])):
+            doc, ids = self.waiting.popleft()
+            self.waiting_tokens -= len(ids)
+            self._place(doc, ids)
+
+    def _is_free(self, doc: int | None) -> bool:
+        return doc is None or self.sequence >= self.placed.get(doc, -1) + COPY_GAP
+
+    def _place(self, doc: int | None, ids: np.ndarray) -> None:
         total, start = len(ids), 0
         while start < total:
             part = ids[start:start + self.length - self.filled]
@@ -158,8 +184,28 @@ class Packer:
             start, self.filled = start + len(part), self.filled + len(part)
             if self.filled == self.length:
                 self._close(self.length)
+        if doc is not None:
+            self.placed.pop(doc, None)
+            self.placed[doc] = self.sequence
+            while self._is_free(oldest := next(iter(self.placed))):
+                del self.placed[oldest]
 
     def finish(self) -> None:
+        """Place what still waits, the copies of a document in different sequences, and close the last ones."""
+        while self.waiting:
+            held, seen = deque(), set()
+            for doc, ids in self.waiting:
+                if doc in seen:
+                    held.append((doc, ids))
+                else:
+                    if self.placed.get(doc) == self.sequence:
+                        self._close_all()
+                    seen.add(doc)
+                    self._place(doc, ids)
+            self.waiting = held
+        self._close_all()
+
+    def _close_all(self) -> None:
         while self.filled:
             self._close(1 << (self.filled.bit_length() - 1))
 
@@ -192,7 +238,9 @@ def pack(docs: DataFrame, tokenizer_file: str, tasks: int | None = None) -> Data
     token. Returns one row per piece: ``doc_id``, ``start`` (tokens of the document
     before it), ``length``, ``ids_crc32`` (of its little-endian 32-bit ids),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (its place in the sequence).
-    ``tasks`` is by default the session's number of shuffle partitions.
+    Rows that repeat a ``doc_id`` lie in different sequences, unless there are more
+    of them than a task can keep apart. ``tasks`` is by default the session's
+    number of shuffle partitions.
     """
     tasks = tasks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text")
