@@ -15,6 +15,18 @@ import uuid
 from pyarrow import fs as pafs
 
 
+def split_uri(uri: str) -> tuple[str, str]:
+    """A URI's scheme and bucket (or host), and the key behind them as plain text.
+
+    Keys may hold spaces, ``%`` and ``#``, which mean something else in a URI.
+    """
+    scheme, rest = uri.split("://", 1)
+    if scheme in ("s3a", "s3n"):  # Hadoop's names for what pyarrow calls s3
+        scheme = "s3"
+    bucket, _, key = rest.partition("/")
+    return f"{scheme}://{bucket}", key
+
+
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     """File system and in-filesystem path of a URI or plain local path."""
     if uri.startswith("file:"):
@@ -22,10 +34,10 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
         # so the scheme is stripped as text rather than parsed as a URL.
         path = uri[len("file://"):] if uri.startswith("file://") else uri[len("file:"):]
         return pafs.LocalFileSystem(), path
-    if uri.startswith(("s3a://", "s3n://")):  # Hadoop's names for what pyarrow calls s3
-        uri = "s3" + uri[3:]
     if "://" in uri:
-        return pafs.FileSystem.from_uri(uri)
+        root, key = split_uri(uri)
+        filesystem, base = pafs.FileSystem.from_uri(root)
+        return filesystem, f"{base.rstrip('/')}/{key}" if key else base
     return pafs.LocalFileSystem(), os.path.abspath(uri)
 
 

@@ -57,6 +57,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in system.listStatus(hpath)] if system.exists(hpath) else []
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller wrote itself, through the cluster's Hadoop file system."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -152,13 +159,13 @@ def _list_subtrees(root: str):
 def list_all_files(spark: SparkSession, root: str) -> DataFrame:
     """(path, key, length) of every file under ``root``, hidden ones included.
 
-    Unlike Spark's file index, which skips names starting with ``_`` or
-    ``.``, this lists everything. The root's own entries are listed by the
+    A folder that doesn't exist has none. Unlike Spark's file index, which skips
+    names starting with ``_`` or ``.``, this lists everything. The root's own entries are listed by the
     driver; each top-level folder's subtree is listed by an executor task.
     """
     filesystem, base = resolve(root)
     prefix = _uri_prefix(root)
-    top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
+    top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
     here = [(prefix + i.path, posixpath.relpath(i.path, base), i.size)
             for i in top if i.type == pafs.FileType.File]
     folders = [(i.path,) for i in top if i.type == pafs.FileType.Directory]
