@@ -39,7 +39,9 @@ CLASSES = 1 + SINGLE + GROUPS
 MIN_COUNT = 20
 #: Commonest words whose counts every task holds at least (12 bytes each).
 HELD_WORDS = 200_000
-DIMENSIONS, NOISE, PASSES, STEPS, RIDGE = 16, 256, 12, 5, 4.0
+DIMENSIONS, NOISE, PASSES = 16, 256, 12
+#: Steps of a fit, and how strongly it holds vectors near where they start: for classes and for words.
+CLASS_FIT, WORD_FIT = (5, 16.0), (12, 4.0)
 #: Words whose vectors are fitted together, and neighbours that a task counts at once.
 FITTED, COUNTED = 2048, 1 << 22
 
@@ -149,7 +151,8 @@ def count_pairs(docs: DataFrame, known: Counts) -> np.ndarray:
     return pairs.reshape(CLASSES, CLASSES)
 
 
-def _fit(true: np.ndarray, noise: np.ndarray, offsets: np.ndarray, basis: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _fit(true: np.ndarray, noise: np.ndarray, offsets: np.ndarray, basis: np.ndarray, start: np.ndarray,
+         steps: int, ridge: float) -> np.ndarray:
     """Vectors (row) that tell true counts from noise counts (row, column), given the columns' vectors (``basis``).
 
     Noise counts ``NOISE`` times. Each step takes the larger of the true and the
@@ -157,10 +160,10 @@ def _fit(true: np.ndarray, noise: np.ndarray, offsets: np.ndarray, basis: np.nda
     """
     both, width, found = true + NOISE * noise, basis.shape[1], start
     squares = (basis[:, :, None] * basis[:, None, :]).reshape(len(basis), -1)
-    for _ in range(STEPS):
+    for _ in range(steps):
         taken = both / (1 + NOISE * np.exp(-np.clip(found @ basis.T + offsets, -30, 30)))
-        slope = (true - taken) @ basis - RIDGE * (found - start)
-        curved = (np.maximum(true, taken) @ squares).reshape(-1, width, width) + RIDGE * np.eye(width, dtype=basis.dtype)
+        slope = (true - taken) @ basis - ridge * (found - start)
+        curved = (np.maximum(true, taken) @ squares).reshape(-1, width, width) + ridge * np.eye(width, dtype=basis.dtype)
         found = found + np.linalg.solve(curved, slope[:, :, None])[:, :, 0]
     return found
 
@@ -192,8 +195,8 @@ def fit_classes(pairs: np.ndarray, seed: int = 11) -> ClassVectors:
     after, word = np.zeros((size, DIMENSIONS + 1)), random.standard_normal((size, DIMENSIONS + 1)) * 0.3
     word[:, -1] = 0
     for _ in range(PASSES):
-        after = _fit(pairs, noise, word[:, -1], _with_ones(word[:, :-1]), after)
-        word = _fit(pairs.T, noise.T, after[:, -1], _with_ones(after[:, :-1]), word)
+        after = _fit(pairs, noise, word[:, -1], _with_ones(word[:, :-1]), after, *CLASS_FIT)
+        word = _fit(pairs.T, noise.T, after[:, -1], _with_ones(after[:, :-1]), word, *CLASS_FIT)
     return ClassVectors(*(x.astype(np.float32) for x in (after[:, :-1], word[:, :-1], word[:, -1] + np.log(share), share)))
 
 
@@ -246,9 +249,9 @@ def fit_words(docs: DataFrame, known: Counts, pairs: np.ndarray, fitted: ClassVe
         next_class, last_class = counts.reshape(-1, 2, CLASSES).transpose(1, 0, 2)
         start = np.concatenate([fitted.after[classes], np.zeros((len(classes), 1), np.float32)], axis=1)
         after = _fit(next_class, next_class.sum(axis=1)[:, None] * fitted.share, fitted.bias - np.log(fitted.share),
-                     _with_ones(fitted.word), start)
+                     _with_ones(fitted.word), start, *WORD_FIT)
         after[:, -1] = -_log_sums(after[:, :-1] @ fitted.word.T + fitted.bias)
-        word = _fit(last_class, follows[:, classes].T * within[own, None], np.float32(0), _with_ones(fitted.after), np.zeros_like(start))
+        word = _fit(last_class, follows[:, classes].T * within[own, None], np.float32(0), _with_ones(fitted.after), np.zeros_like(start), *WORD_FIT)
         word[:, -1] += np.log(within[own])
         return pd.DataFrame({"part": [part], "after": [after.astype(np.float32).tobytes()], "word": [word.astype(np.float32).tobytes()]})
 
