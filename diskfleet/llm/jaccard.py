@@ -40,7 +40,7 @@ MIN_PERCENT = 75
 FIRST_LOOK = np.uint64((1 << 64) // 3)
 #: Sets on one side of a block of comparisons.
 BLOCK_SETS = 1024
-_COLUMNS = 4096
+_COLUMNS = 2048
 
 
 def _needed(size: Column) -> Column:
@@ -155,7 +155,10 @@ def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
         part = np.zeros((len(rows), _COLUMNS), np.float32)
         part[owners[a:b], columns[a:b] - at] = 1
         common += part @ part.T
-    linked = 100 * common.astype(np.int64) >= MIN_PERCENT * (sizes[:, None] + sizes - common.astype(np.int64))
+    linked = np.empty((len(rows), len(rows)), bool)
+    for at in range(0, len(rows), 64):  # whole numbers take much more memory than the matrix
+        shared = common[at:at + 64].astype(np.int64)
+        linked[at:at + 64] = 100 * shared >= MIN_PERCENT * (sizes[at:at + 64, None] + sizes - shared)
     np.fill_diagonal(linked, True)
     root = np.full(len(rows), -1)
     for i in range(len(rows)):
