@@ -104,6 +104,12 @@ def _binding(fields: Column, required: Sequence[str], columns: Sequence[str]) ->
     return F.struct((F.size(_missing(fields, required)) == 0).alias("accepted"), F.struct(*places).alias("places"), reach.alias("reach"))
 
 
+def with_binding(headers: DataFrame, columns: Sequence[str] = tuple(n for n, _ in DAY_FILE_COLUMNS)) -> DataFrame:
+    """Adds to a table of ``header`` texts what :func:`bound_fields` needs to know of them, so that no line works it out again."""
+    fields = split_csv_line(_header_text(F.col("header")))
+    return headers.withColumn("binding", _binding(fields, REQUIRED_DAY_FILE_COLUMNS, columns))
+
+
 def bound_fields(lines: DataFrame, required: Sequence[str] = REQUIRED_DAY_FILE_COLUMNS,
                  columns: Sequence[str] = tuple(n for n, _ in DAY_FILE_COLUMNS),
                  keep: Sequence[str] = ()) -> DataFrame:
@@ -158,10 +164,8 @@ def read_lake_records(spark: SparkSession, lake_root: str, glob: str | None = No
     Files whose header lacks a required column are quarantined: each is named,
     with the columns it lacks, in a table whose path is logged as a warning.
     """
-    fields = split_csv_line(_header_text(F.col("header")))
-    headers = (lake_headers(spark, lake_root, glob, only)
-               .withColumn("binding", _binding(fields, REQUIRED_DAY_FILE_COLUMNS, columns)).checkpoint(eager=True))
-    missing = _missing(fields, REQUIRED_DAY_FILE_COLUMNS)
+    headers = with_binding(lake_headers(spark, lake_root, glob, only), columns).checkpoint(eager=True)
+    missing = _missing(split_csv_line(_header_text(F.col("header"))), REQUIRED_DAY_FILE_COLUMNS)
     rejected = headers.where("NOT binding.accepted")
     if not rejected.isEmpty():
         path = work_dir(spark, "rejected-day-files")

@@ -9,7 +9,6 @@ raw lines.
 
 from __future__ import annotations
 
-import codecs
 import posixpath
 from collections.abc import Iterator
 
@@ -19,12 +18,7 @@ from pyspark.sql import functions as F
 from pyarrow import fs as pafs
 
 from diskfleet.functions.paths import is_day_file
-from diskfleet.sources.filesystems import read_chunks, resolve
-
-LINE_SCHEMA = "path string, line_no int, line string, header string"
-
-# Lines handed to Spark per Arrow batch when reading files.
-LINES_PER_BATCH = 8192
+from diskfleet.sources.filesystems import resolve
 
 
 def list_files(spark: SparkSession, root: str, glob: str | None = None,
@@ -84,56 +78,6 @@ def lake_day_files(spark: SparkSession, root: str, glob: str | None = None) -> D
     return files.where(is_day_file(F.col("key")))
 
 
-def _split_lines(chunks: Iterator[bytes]) -> Iterator[str]:
-    """Decode UTF-8 byte chunks and yield lines without their newline."""
-    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-    pending = ""
-    for chunk in chunks:
-        pending += decoder.decode(chunk)
-        parts = pending.split("\n")
-        pending = parts.pop()
-        yield from parts
-    pending += decoder.decode(b"", final=True)
-    if pending:
-        yield pending
-
-
-def numbered_lines(name: str, chunks: Iterator[bytes]) -> Iterator[pd.DataFrame]:
-    """Batches of (path, line_no, line, header) for one file's byte stream."""
-    header = None
-    buf_no: list[int] = []
-    buf_line: list[str] = []
-    for no, line in enumerate(_split_lines(chunks), start=1):
-        if no == 1:
-            header = line
-        buf_no.append(no)
-        buf_line.append(line)
-        if len(buf_no) >= LINES_PER_BATCH:
-            yield pd.DataFrame({"path": name, "line_no": buf_no, "line": buf_line, "header": header})
-            buf_no, buf_line = [], []
-    if buf_no:
-        yield pd.DataFrame({"path": name, "line_no": buf_no, "line": buf_line, "header": header})
-
-
-def _read_file_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, key in zip(batch["path"], batch["key"]):
-            yield from numbered_lines(key, read_chunks(path))
-
-
-def read_lines(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Numbered lines of the listed files (columns ``path`` and ``key``).
-
-    Each file is streamed by one task, in bounded memory; ``path`` in the
-    output is the file's relative key. The listing is spread over
-    ``partitions`` tasks (default: the session's shuffle partitions).
-    """
-    spark = files.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (files.select("path", "key").repartition(n)
-            .mapInPandas(_read_file_lines, LINE_SCHEMA))
-
-
 LISTING_SCHEMA = "path string, key string, length long"
 
 
@@ -216,6 +160,13 @@ def lake_headers(spark: SparkSession, root: str, glob: str | None = None, only:
             .select("file_uri", "key", "header"))
 
 
+def header_side(headers: DataFrame, *names: str) -> DataFrame:
+    """A stored table of headers and file ``names`` for a join with lines, shipped to every task if its text is small enough."""
+    # What is worked out from a header takes about as much again.
+    held = headers.agg(F.sum(sum(map(F.length, names), 2 * F.length("header")))).first()[0] or 0
+    return F.broadcast(headers) if held <= MAX_HEADER_BROADCAST_BYTES else headers
+
+
 def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None,
                     headers: DataFrame | None = None, chosen: bool = False) -> DataFrame:
     """Lines of the lake's day files with each file's header, read by Spark's text source.
@@ -233,11 +184,7 @@ def read_lake_lines(spark: SparkSession, root: str, glob: str | None = None,
     """
     if headers is None:
         headers = lake_headers(spark, root, glob).checkpoint(eager=True)
-    # A header's fields, where they are given, take about as much again.
-    held = headers.agg(F.sum(F.length("file_uri") + F.length("key") + 2 * F.length("header"))).first()[0] or 0
-    if held <= MAX_HEADER_BROADCAST_BYTES:
-        # One small row per file: ship it to every task instead of shuffling the lines.
-        headers = F.broadcast(headers)
+    headers = header_side(headers, "file_uri", "key")
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -18,7 +18,7 @@ from diskfleet.sinks.objects import publish_files
 from diskfleet.sinks.reports import (OutputInsideInput, check_output_outside, read_jdbc, read_report,
                                      replace_jdbc_table, write_jdbc, write_report)
 from diskfleet.sources import archives as A
-from diskfleet.sources.lake import file_catalog, lake_day_files, read_lines
+from diskfleet.sources.lake import file_catalog, read_lake_lines
 from tests.conftest import assert_matches_sql, duck_for
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -123,7 +123,7 @@ def test_archives_read_in_place_and_expand_safely(spark):
     assert out["../escape.csv"] == "unsafe" and "data_Q1_2019/" not in out
     assert out["data_Q1_2019/p0/notes.txt"] == "extracted"
     assert not os.path.exists(os.path.join(os.path.dirname(lake), "escape.csv"))
-    lines = read_lines(lake_day_files(spark, lake))
+    lines = read_lake_lines(spark, lake)
     assert lines.select("path").distinct().count() == 2
 
 
@@ -215,6 +215,15 @@ def test_hadoop_names_of_object_stores_are_understood(monkeypatch):
     from diskfleet.sources import filesystems
 
     asked = []
-    monkeypatch.setattr(filesystems.pafs, "FileSystem", type("Named", (), {"from_uri": staticmethod(lambda uri: asked.append(uri))}))
-    filesystems.resolve("s3a://bucket/lake/day.csv")
-    assert asked == ["s3://bucket/lake/day.csv"]
+    named = staticmethod(lambda uri: (asked.append(uri), uri.split("://")[1]))
+    monkeypatch.setattr(filesystems.pafs, "FileSystem", type("Named", (), {"from_uri": named}))
+    assert filesystems.resolve("s3a://bucket/lake/day.csv")[1] == "bucket/lake/day.csv"
+    assert asked == ["s3://bucket"]
+
+
+def test_archive_lines_are_cut_at_newlines_only(spark, monkeypatch):
+    """Lines longer than a chunk, empty ones, bad bytes and a last line without a newline."""
+    monkeypatch.setattr(A, "CHUNK_BYTES", 7)
+    for data in (b"", b"one", b"a\n\nb\n", b"a long line here\r\nnext\n" * 3, "é€\n".encode() * 5, b"bad \xff byte\nok"):
+        lines = [line for chunk in A._line_chunks(io.BytesIO(data)) for line in A.cut_lines(chunk).to_pylist()]
+        assert lines == (data.decode("utf-8", "replace").removesuffix("\n").split("\n") if data else [])

@@ -101,3 +101,11 @@ def test_rollup_levels(spark):
     assert rows[("datacenter", "a", None)] == (2, 0)
     assert rows[("total", None, None)] == (3, 1)
     assert len(rows) == 6
+
+
+def test_yearly_report_is_sorted_by_year_then_brand(spark):
+    day = lambda year: dt.date(year, 1, 1)
+    rows = [(day(2020), "WDC", 1), (None, "ST1", 1), (day(2019), "WDC", 0), (day(2020), "CT1", 1), (day(2018), "ST1", 1), (day(2019), "HGST", 1)]
+    report = R.yearly_brand_failures(spark.createDataFrame(rows, "date date, model string, failure int").repartition(5)).collect()
+    assert [(r.year, r.brand) for r in report] == [(None, "Seagate"), (2018, "Seagate"), (2019, "HGST"), (2019, "Western Digital"),
+                                                   (2020, "Crucial"), (2020, "Western Digital")]
