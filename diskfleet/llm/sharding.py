@@ -48,7 +48,7 @@ def rebalance(slot_map: DataFrame, slot_bytes: DataFrame, shards: int) -> DataFr
 
     ``slot_bytes`` has ``virtual_slot`` and ``size``. While it helps, the
     fullest shard gives the emptiest the slot that comes closest to evening
-    them out. Both tables have a row per slot, never more, so the map is edited
+    them out. A shard that is full of one large slot keeps it. Both tables have a row per slot, never more, so the map is edited
     in one place.
     """
     spark = slot_map.sparkSession
@@ -63,12 +63,14 @@ def rebalance(slot_map: DataFrame, slot_bytes: DataFrame, shards: int) -> DataFr
             to = min(range(shards), key=total.__getitem__)
             held[to].append((size, slot))
             total[to] += size
-    while True:
-        full, empty = max(range(shards), key=total.__getitem__), min(range(shards), key=total.__getitem__)
+    giving = set(range(shards))
+    while giving:
+        full, empty = max(giving, key=total.__getitem__), min(range(shards), key=total.__getitem__)
         gap = total[full] - total[empty]
         fitting = [x for x in held[full] if 0 < x[0] < gap]
-        if not fitting:
-            break
+        if not fitting:  # nor will there be, since the emptiest shard only grows
+            giving.remove(full)
+            continue
         size, slot = move = min(fitting, key=lambda x: (abs(2 * x[0] - gap), x))
         held[full].remove(move)
         held[empty].append(move)
@@ -78,9 +80,26 @@ def rebalance(slot_map: DataFrame, slot_bytes: DataFrame, shards: int) -> DataFr
                                  "version int, virtual_slot int, shard int")
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def store_map(slot_map: DataFrame, root: str) -> None:
+    """Keep a version of a slot map in the folder ``root``; older versions stay."""
+    version = slot_map.first().version
+    slot_map.drop("version").coalesce(1).write.parquet(f"{root.rstrip('/')}/version={version}")
+
+
+def load_map(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """A stored version of a slot map, by default the newest."""
+    maps = spark.read.option("basePath", root).parquet(root)
+    version = version or maps.agg(F.max("version")).first()[0]
+    return maps.where(F.col("version") == version).select(F.col("version").cast("int").alias("version"), "virtual_slot", "shard")
+
+
+def shard_documents(docs: DataFrame, shards: int = SHARDS, slot_map: DataFrame | None = None) -> DataFrame:
     """Every document's shard and its place there.
 
+    ``slot_map`` is the map in use, such as a stored one. It is edited as little as
+    balance allows, so most documents stay where they are; the result names the new
+    version. Without one, a first map is made.
+
     Returns a row per row of ``docs`` (``doc_id`` and ``text``; others are
     ignored): ``doc_id``, ``size``, ``text_crc32``, ``law`` (``bytes``: shards
     have near equal sizes), ``shard``, ``slot`` (its place in the shard, from 0
@@ -89,7 +108,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """
     records = stored(place_records(docs), "records")
     held = stored(records.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count("*").alias("rows")), "slot-bytes")
-    slot_map = stored(rebalance(first_map(docs.sparkSession, shards), held, shards), "slot-map")
+    slot_map = stored(rebalance(slot_map or first_map(docs.sparkSession, shards), held, shards), "slot-map")
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     placed = slot_map.join(held.drop("size"), "virtual_slot").withColumn("before", F.coalesce(F.sum("rows").over(before), F.lit(0)))
     own = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size", "copy")

@@ -116,9 +116,11 @@ class Record:
 
     def content(self) -> tuple[dict[str, str], bytes]:
         """The HTTP headers and the payload that the record holds."""
+        pieces, self.data = [self.data], b""
         while self._more():
-            pass
-        head, _, body = self.data[:int(self.headers["content-length"])].partition(b"\r\n\r\n")
+            pieces.append(self.data)
+            self.data = b""
+        head, _, body = b"".join(pieces)[:int(self.headers["content-length"])].partition(b"\r\n\r\n")
         return _headers(head), body
 
     def end(self) -> int:
