@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -205,11 +207,23 @@ def count_tokens(machine: Transducer, text: str, chunk: int = CHUNK_CHARS) -> in
     return total
 
 
+def _kept_machine(model_file: str) -> Transducer:
+    """The transducer that a Python worker keeps from task to task, with the states that it has compiled.
+
+    What a task brings along is unpickled anew each time, so it can't hold the
+    machine itself; the worker's table of modules lasts.
+    """
+    kept = sys.modules.setdefault("token_transducers", types.ModuleType("token_transducers")).__dict__
+    if model_file not in kept:
+        kept[model_file] = Transducer(Vocabulary(model_file))
+    return kept[model_file]
+
+
 def token_count(text: str | Column, model_file: str) -> Column:
     """Tokens of a text column by the model in ``model_file`` (readable on every executor); a null text has none."""
     @F.pandas_udf(T.LongType())
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        machine = Transducer(Vocabulary(model_file))
+        machine = _kept_machine(model_file)
         for texts in batches:
             yield pd.Series([count_tokens(machine, t) if isinstance(t, str) else 0 for t in texts], dtype="int64")
 

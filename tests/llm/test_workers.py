@@ -23,7 +23,7 @@ def vocabulary(name: str) -> str:
 
 
 @pytest.mark.parametrize("name, make, count", [
-    ("piece_bpe_32k.model", lambda path, text: tokens.count_tokens(tokens.Transducer(tokens.Vocabulary(path)), text), 2),
+    ("piece_bpe_32k.model", lambda path, text: tokens.count_tokens(tokens._kept_machine(path), text), 2),
     ("byte_bpe_50k.json", lambda path, text: len(packing.ByteEncoder(path).encode(text)), 2)])
 def test_encoders_travel_with_their_tasks(name, make, count, tmp_path):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
