@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from diskfleet.operators.reports import daily_summary
 from diskfleet.session import work_dir
@@ -12,20 +13,22 @@ from diskfleet.sources.tables import drive_days, read_table
 
 
 def incremental_drop_load(lines: DataFrame, existing: DataFrame, records_path: str,
-                          quarantine_path: str) -> DataFrame:
+                          quarantine_path: str, delivery: str) -> DataFrame:
     """Parse delivered day-file lines, append them, and summarize the new dates.
 
-    Parsed records are appended to the record table at ``records_path``;
-    files lacking a required column and unparseable values are appended to
-    the quarantine table. Existing rows are never rewritten. The result is
-    the daily summary of the appended records for dates (a null date being
-    one value) that the existing records do not have. The existing dates are
-    one row per calendar day, so the anti join's build side stays small.
+    Parsed records are appended to the record table at ``records_path`` as the
+    partition ``delivery``; files lacking a required column and unparseable
+    values go to the quarantine table alike. Loading a delivery again replaces
+    its partition, so records are never appended twice, and other deliveries are
+    never rewritten. The result is the daily summary of the delivery's records
+    for dates (a null date being one value) that the existing records do not
+    have. The existing dates are one row per calendar day, so the anti join's
+    build side stays small.
     """
     spark = lines.sparkSession
-    write_table(quarantine_day_files(lines), quarantine_path, mode="append")
-    write_table(parse_day_files(lines), records_path, mode="append")
-    appended = spark.read.parquet(records_path)
+    for rows, path in ((quarantine_day_files(lines), quarantine_path), (parse_day_files(lines), records_path)):
+        write_table(rows.withColumn("delivery", F.lit(delivery)), path, partition_by=["delivery"])
+    appended = spark.read.parquet(records_path).where(F.col("delivery") == delivery)
     known = existing.select("date").distinct()
     fresh = appended.join(known, appended["date"].eqNullSafe(known["date"]), "left_anti")
     return daily_summary(fresh.select("date", "model", "failure"))
@@ -39,7 +42,7 @@ def incremental_drop_load_job(spark: SparkSession, tables_dir: str) -> DataFrame
     root = work_dir(spark, "incremental_drop")
     return incremental_drop_load(read_table(spark, tables_dir, "raw_lines"),
                                  drive_days(spark, tables_dir),
-                                 f"{root}/records", f"{root}/quarantine")
+                                 f"{root}/records", f"{root}/quarantine", "newest")
 
 
 INCREMENTAL_DROP_LOAD_SQL = """

@@ -78,3 +78,14 @@ def test_edge_lines(spark):
     variants = {r.header: (r.files, r.missing) for r in D.header_variants(_lines(spark, files)).collect()}
     assert variants[HEADER] == (1, [])
     assert variants["date,serial_number,model"] == (1, ["failure"])
+
+
+def test_a_delivery_loaded_twice_counts_once(spark, sf001):
+    from diskfleet.session import work_dir
+    from diskfleet.sources.tables import drive_days, read_table
+    root, lines, known = work_dir(spark, "loads"), read_table(spark, sf001, "raw_lines"), drive_days(spark, sf001)
+    load = lambda delivery: INC.incremental_drop_load(lines, known, f"{root}/records", f"{root}/rejects", delivery).collect()
+    first = load("a")
+    records = spark.read.parquet(f"{root}/records").count()
+    assert first and load("a") == first and spark.read.parquet(f"{root}/records").count() == records
+    assert load("b") == first and spark.read.parquet(f"{root}/records").count() == 2 * records
