@@ -50,3 +50,12 @@ def test_lake_is_read_with_inferred_types(spark):
     assert {(r.path, str(r.day), r.small, r.large, r.text) for r in found.collect()} == {
         ("a/2020-01-01.csv", "2020-01-01", 1, 3_000_000_000, "x"), ("a/2020-01-01.csv", "None", -7, None, " "),
         ("a/2020-01-02.csv", "2020-02-29", 2**31 - 1, 12, None), ("a/2020-01-02.csv", "2020-03-01", None, -3, None)}
+
+
+def test_one_header_for_all_files_is_read_with_spark_types(spark):
+    from diskfleet.sources.lake import read_csv
+    root = work_dir(spark, "plain-csv")
+    spark.createDataFrame([("2019-01-01", "ST1", 1), ("2019-01-02", None, 0)], "date string, model string, failure int").write.option("header", True).csv(root)
+    found = read_csv(spark, root)
+    assert dict(found.dtypes) == {"date": "date", "model": "string", "failure": "int"} and found.count() == 2
+    assert dict(read_csv(spark, root, "date string, model string, failure long").dtypes)["failure"] == "bigint"
