@@ -25,8 +25,8 @@ RADIUS = 3
 #: Blocks that fingerprints within the radius have in common at least.
 SHARED_BLOCKS = 2
 SPACES = r"[\x20\x09-\x0D]+"
-#: Votes are counted four bits to a 64-bit number, so terms are added up in parts that can't exceed 16 bits.
-_PART = 16_000
+#: Votes are counted four bits to a signed 64-bit number, so terms, of weight 4 at most, are added up in parts that can't exceed 15 bits.
+_PART = 8_000
 _LANES = 16
 _FOUR = 0x0001000100010001
 

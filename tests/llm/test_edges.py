@@ -35,3 +35,11 @@ def test_pages_have_their_payloads_digests(spark):
     table = spark.createDataFrame([(i, "http://p", html) for i, html in pages.items()], "page_id long, url string, html string")
     found = warc.archive_pages(table, work_dir(spark, "digests")).select("page_id", F.col("payload_digest")).collect()
     assert dict(map(tuple, found)) == {i: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for i, html in pages.items()}
+
+
+def test_long_repetitive_texts_have_fingerprints(spark):
+    """12,000 times the same word pair: all votes for a bit are on one side."""
+    words = [f"repetition{i}" for i in range(6)]
+    made = spark.createDataFrame([(i, n, " ".join([word] * n)) for i, word in enumerate(words) for n in (3000, 12_000, 40_000)],
+                                 "word int, n int, text string").select("word", fingerprints.simhash("text").alias("fingerprint")).distinct()
+    assert made.count() == len(words)
