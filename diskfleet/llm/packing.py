@@ -95,12 +95,16 @@ def _curve_keys(texts: list[str | None]) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.int64)
 
 
-@F.pandas_udf(T.LongType())
-def curve_key(texts: pd.Series, ids: pd.Series) -> pd.Series:
-    """A text's key on the curve, followed by 32 bits of its id's hash to tell equal texts apart."""
+def _keys_with_ids(texts: pd.Series, ids: pd.Series) -> pd.Series:
     return pd.Series(_curve_keys(texts.tolist()) << 32 | (ids.to_numpy(np.int64) & 0xFFFFFFFF))
 
 
+def curve_key(text: str | Column, id_hash: str | Column) -> Column:
+    """A text's key on the curve, followed by 32 bits of its id's hash to tell equal texts apart."""
+    # Made anew for each use: once used, a function object is tied to the session and can't be sent to tasks.
+    return F.pandas_udf(_keys_with_ids, T.LongType())(text, id_hash)
+
+
 class ByteEncoder:
     """Token ids by a byte-level BPE vocabulary in a tokenizers file, remembering frequent words."""
 
