@@ -9,8 +9,8 @@ link and never lists all pairs of a group:
    set. Most documents fail this already on the third of the shingles with the
    smallest hashes, so only those are shuffled.
 3. The remaining sets are partitioned into groups by their commonest shingle.
-   The token-group matrix holds each group's union of shingles. A set opens
-   another group only if the union can cover three quarters of the set.
+   The token-group matrix holds each group's union of shingles as a bitmap. A set
+   opens another group only if the union can cover three quarters of the set.
 4. Groups are compared in square blocks by matrix products. Each block returns a
    spanning forest of its links, and the forests are joined into components.
    Groups are first compared within, then each component opens a group through
@@ -40,6 +40,8 @@ MIN_PERCENT = 75
 FIRST_LOOK = np.uint64((1 << 64) // 3)
 #: Sets on one side of a block of comparisons.
 BLOCK_SETS = 1024
+#: Bits of a group's union of shingles, as many as Spark's bitmap functions hold.
+UNION_BITS = 1 << 15
 _COLUMNS = 2048
 
 
@@ -99,22 +101,27 @@ def _grouped(sets: DataFrame) -> DataFrame:
                     F.element_at("ranked.shingle", -1).alias("group")))
 
 
-def _matrix(sets: DataFrame) -> DataFrame:
-    """The token-group matrix: every group with the union of its sets' shingles."""
-    return sets.select(F.col("group").alias("other"), F.explode("shingles").alias("shingle")).distinct()
-
-
 def _hits(sets: DataFrame) -> DataFrame:
-    """Pairs of a set and another group that share one of the shingles of which the set can't lack all.
+    """Pairs of a set and another group that share one of the shingles of which neither side can lack all.
 
-    Two sets that link each pass the bound for the other's group, so a set
-    visits only groups with a smaller id than its own.
+    All sets rank shingles alike, so the rarest common shingle of two linked sets
+    is among these in both. Either set finds the other's group, so a set visits
+    only groups with a smaller id than its own.
     """
     rare = F.slice("shingles", 1, (F.size("shingles") - _needed(F.col("size")) + 1).cast("int"))
-    return (sets.select("set_id", "group", F.explode(rare).alias("shingle")).join(_matrix(sets), "shingle")
+    sides = sets.select("set_id", "group", F.explode(rare).alias("shingle"))
+    return (sides.join(sides.select(F.col("group").alias("other"), "shingle").distinct(), "shingle")
             .where("other < group").select("set_id", "other").distinct())
 
 
+def _matrix(sets: DataFrame, hits: DataFrame) -> DataFrame:
+    """The token-group matrix: each visited group (``other``) with the union of its sets' shingles as a bitmap."""
+    return (sets.select(F.col("group").alias("other"), "shingles").join(hits.select("other").distinct(), "other")
+            .select("other", F.explode("shingles").alias("shingle"))
+            .select("other", F.pmod("shingle", F.lit(UNION_BITS)).alias("bit")).distinct()
+            .groupBy("other").agg(F.bitmap_construct_agg("bit").alias("union")))
+
+
 def _open_hits(hits: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """The hits (with the set's ``root``) whose set and visited group aren't all in one component."""
     members = (sets.select("set_id", "group").join(roots.withColumnRenamed("id", "set_id"), "set_id", "left")
@@ -124,18 +131,20 @@ def _open_hits(hits: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
             .where("root <> low OR root <> high").select("set_id", "other", "root"))
 
 
-def _visits(hits: DataFrame, sets: DataFrame) -> DataFrame:
-    """The hits where the group's union can cover enough of the set.
+@F.pandas_udf(T.LongType())
+def _covered(shingles: pd.Series, unions: pd.Series) -> pd.Series:
+    """The most shingles of each set that a union can hold; different shingles may share a bit."""
+    found = []
+    for own, union in zip(shingles, unions):
+        bits = own & (UNION_BITS - 1)
+        found.append(int((np.frombuffer(union, np.uint8)[bits >> 3] >> (bits & 7) & 1).sum()))
+    return pd.Series(found, dtype="int64")
 
-    A third of the shingles bounds the overlap: no more of them may be missing
-    from the union than the set can lack altogether.
-    """
-    looked = F.filter("shingles", lambda x: F.pmod(x, F.lit(3)) == 0)
-    sides = sets.select("set_id", (F.col("size") - _needed(F.col("size"))).alias("spare"), F.explode_outer(looked).alias("shingle"))
-    union = _matrix(sets).where(F.pmod("shingle", F.lit(3)) == 0).withColumn("held", F.lit(1))
-    return (hits.select("set_id", "other").join(sides, "set_id").join(union, ["other", "shingle"], "left")
-            .groupBy("set_id", "other", "spare").agg(F.count_if(F.col("shingle").isNotNull() & F.col("held").isNull()).alias("missing"))
-            .where("missing <= spare").select("set_id", F.col("other").alias("group")))
+
+def _visits(hits: DataFrame, sets: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The hits where the group's union can cover enough of the set."""
+    return (hits.select("set_id", "other").join(sets.select("set_id", "size", "shingles"), "set_id").join(matrix, "other")
+            .where(_covered("shingles", "union") >= _needed(F.col("size"))).select("set_id", F.col("other").alias("group")))
 
 
 def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
@@ -191,12 +200,13 @@ def _links(sets: DataFrame) -> DataFrame:
     own = sets.select("set_id", "group")
     links = stored(_compared(sets, own), "group-links")
     hits = stored(_hits(sets), "group-hits")
+    matrix = stored(_matrix(sets, hits), "group-unions")
     for one_each in (True, False):
         still_open = _open_hits(hits, sets, components(links))
         if one_each:
             still_open = stored(still_open.groupBy("root", "other").agg(F.min("set_id").alias("set_id")), "first-visitors")
             hits = hits.join(still_open, ["set_id", "other"], "left_anti")
-        visits = stored(_visits(still_open, sets), "visits")
+        visits = stored(_visits(still_open, sets, matrix), "visits")
         if not visits.isEmpty():
             visited = own.join(visits.select("group").distinct(), "group", "left_semi").select("set_id", "group")
             links = links.union(stored(_compared(sets, visited.union(visits)), "visit-links"))
