@@ -5,8 +5,10 @@ from __future__ import annotations
 import io
 import os
 import random
+import tracemalloc
 import zipfile
 
+import pandas as pd
 import pytest
 
 from diskfleet.session import work_dir
@@ -48,6 +50,37 @@ def test_the_driver_keeps_no_list_of_files(spark, monkeypatch):
     assert lines.count() == 8 and lines.inputFiles() == []
 
 
+@pytest.mark.parametrize("before, note", [(b"", b""), (b"#!/bin/sh\n", b"a note PK\5\7")])
+def test_archive_directories_are_listed_member_by_member(tmp_path, monkeypatch, before, note):
+    path = tmp_path / "a.zip"
+    path.write_bytes(before)
+    with zipfile.ZipFile(path, "a") as file:
+        file.comment = note
+        for i in range(300):
+            file.writestr(f"q/é{i}.csv", b"x" * i, compress_type=zipfile.ZIP_DEFLATED)
+        file.writestr("q/", b"")
+        want = [(m.filename, m.file_size, m.header_offset, m.compress_size, m.compress_type, m.CRC) for m in file.infolist()]
+    with archives.open_seekable(str(path)) as file:
+        assert list(archives._members(file)) == want
+    monkeypatch.setattr(archives, "LISTED_TOGETHER", 100)
+    parts = archives._list_members(iter([pd.DataFrame({"archive": ["a.zip"], "path": [str(path)]})]))
+    assert len(next(parts)) == 100  # handed on before the rest is read
+    assert [len(part) for part in parts] == [100, 100, 1]
+
+
+def test_archives_with_many_members_are_listed_in_little_memory(tmp_path):
+    path = tmp_path / "many.zip"
+    with zipfile.ZipFile(path, "w") as file:
+        for i in range(70_000):  # more than 16 bits count
+            file.writestr(zipfile.ZipInfo(f"q/{i}.csv"), b"")
+    with archives.open_seekable(str(path)) as file:
+        tracemalloc.start()
+        assert sum(1 for _ in archives._members(file)) == 70_000
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert most < 4 << 20
+
+
 def test_members_are_read_without_their_archives_directory(spark, monkeypatch):
     root, out = (work_dir(spark, name).removeprefix("file:") for name in ("archives", "lake"))
     data = {f"q/{i}.csv": f"date,model,failure\n2019-01-01,ST{i},{i % 2}\n".encode() * (1 + i % 3) for i in range(50)}
