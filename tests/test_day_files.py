@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
+from diskfleet.functions.paths import base_name, is_day_file
 from diskfleet.plans import incremental as INC
 from diskfleet.sources import day_files as D
 from tests.conftest import assert_matches_sql, duck_for
@@ -30,6 +32,17 @@ def test_reader_matches_sql(spark, request, job, sql, which):
     assert_matches_sql(job(spark, tables), duck_for(tables), sql)
 
 
+def test_path_checks_take_time_by_length_alone(spark):
+    folder = "x" * 300_000
+    paths = {"a.csv": True, "q/.a.csv": False, "__MACOSX/a.csv": False, "q/__MACOSX/a.csv": False, "q__MACOSX/a.csv": True, "q/a.csv/": False,
+             "q/a.CSV": False, f"{folder}/a.csv": True, f"{folder}/.a.csv": False}
+    started = time.monotonic()
+    found = spark.createDataFrame([(path,) for path in paths], "path string").select("path", is_day_file("path").alias("is_day_file"), base_name("path").alias("name")).collect()
+    assert time.monotonic() - started < 15
+    assert {r.path: r.is_day_file for r in found} == paths
+    assert all(r.name == r.path.split("/")[-1] for r in found)
+
+
 def test_lake_reads_long_headers_and_names_rejected_files(spark, tmp_path, caplog):
     wide = ",".join([HEADER, *(f"smart_{i}_note_{'x' * 40}" for i in range(2000))])
     assert len(wide) > 1 << 16
